@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapanel.plans import state
+from areapanel.operators import select_geo_layers
+from areapanel.plans import county, layers, state
 from areapanel.plans.window import DEFAULT_WINDOW, StudyWindow
 from areapanel.sources import Tables
 
@@ -81,3 +82,145 @@ def state_cause_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_changes_year_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2007-2008 state changes in the original per-pair layout."""
     return state.year_columns_of_changes(state.changes(_state_levels(spark, data_dir)), DEFAULT_WINDOW.first)
+
+
+# County study --------------------------------------------------------------
+
+def county_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed data rows of the county death extracts."""
+    return county.extract_rows(Tables(spark, data_dir).county_deaths)
+
+
+def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return county.current_counts(county.extract_rows(Tables(spark, data_dir).county_deaths))
+
+
+def county_current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current count per county, year and intent after all revisions."""
+    return _current(spark, data_dir)
+
+
+def county_unemployment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County unemployment rate per county and window year."""
+    return county.unemployment_panel(Tables(spark, data_dir).county_unemployment)
+
+
+def _county_levels(spark: SparkSession, data_dir: str, intent: str | None = county.EVENT_INTENT,
+                   pooled: bool = False, strategy: str = "window") -> DataFrame:
+    t = Tables(spark, data_dir)
+    return county.levels(_current(spark, data_dir), county.unemployment_panel(t.county_unemployment),
+                         intent=intent, pooled=pooled, strategy=strategy)
+
+
+def county_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County suicide rate, unemployment and a 3x3 class within each state and year."""
+    return _county_levels(spark, data_dir)
+
+
+def county_levels_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County levels classed over all counties of a year together.
+
+    A year's ranking spans every state, so it uses the sharded exact tiles
+    instead of one window task per year.
+    """
+    return _county_levels(spark, data_dir, pooled=True, strategy="sharded")
+
+
+def approx_county_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County levels for very large state-year groups.
+
+    Ranks come from the sharded strategy, whose range bounds are sampled
+    (approximate) cut points; the positions counted inside each shard make
+    the tiles exact, well within the allowed misplacement.
+    """
+    return _county_levels(spark, data_dir, strategy="sharded")
+
+
+def county_intent_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county level study for every injury intent at once."""
+    return _county_levels(spark, data_dir, intent=None)
+
+
+def county_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes between adjacent years per county, classed within state and pair."""
+    return county.changes(_county_levels(spark, data_dir))
+
+
+def county_window_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change per county between the window's first and last year."""
+    return county.window_change(_county_levels(spark, data_dir))
+
+
+def county_levels_year_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2007 county levels in the original per-year layout."""
+    return county.year_columns_of_levels(_county_levels(spark, data_dir), DEFAULT_WINDOW.first)
+
+
+# Map layers ----------------------------------------------------------------
+
+def state_level_geo_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State level rows with polygons, one layer per year."""
+    return layers.state_level_layers(_state_levels(spark, data_dir), Tables(spark, data_dir).state_boundaries)
+
+
+def state_change_geo_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State change rows with polygons, one layer per adjacent pair."""
+    return layers.state_change_layers(state.changes(_state_levels(spark, data_dir)),
+                                      Tables(spark, data_dir).state_boundaries)
+
+
+def county_level_geo_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County level rows with polygons and attributes, one layer per year."""
+    return layers.county_level_layers(_county_levels(spark, data_dir), Tables(spark, data_dir).county_boundaries)
+
+
+def county_change_geo_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County change rows with polygons and attributes, one layer per adjacent pair."""
+    return layers.county_change_layers(county.changes(_county_levels(spark, data_dir)),
+                                       Tables(spark, data_dir).county_boundaries)
+
+
+def state_layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geometry catalog of the state study."""
+    return layers.layer_catalog(spark, Tables(spark, data_dir).geometry_columns, "state_boundaries",
+                                layers.STATE_PREFIX)
+
+
+def county_layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geometry catalog of the county study."""
+    return layers.layer_catalog(spark, Tables(spark, data_dir).geometry_columns, "county_boundaries",
+                                layers.COUNTY_PREFIX)
+
+
+def geo_layer_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog entries of both studies that are map layers by name."""
+    both = state_layer_catalog(spark, data_dir).unionByName(county_layer_catalog(spark, data_dir))
+    return select_geo_layers(both)
+
+
+def county_boundary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County boundaries with the coordinate system recorded in the catalog."""
+    t = Tables(spark, data_dir)
+    return layers.boundary_scan(t.county_boundaries, t.geometry_columns)
+
+
+def _all_layers(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    t = Tables(spark, data_dir)
+    s_levels = _state_levels(spark, data_dir)
+    c_levels = _county_levels(spark, data_dir)
+    return [
+        layers.state_level_layers(s_levels, t.state_boundaries),
+        layers.state_change_layers(state.changes(s_levels), t.state_boundaries),
+        layers.county_level_layers(c_levels, t.county_boundaries),
+        layers.county_change_layers(county.changes(c_levels), t.county_boundaries),
+    ]
+
+
+def styled_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map-ready rows of every layer of both studies."""
+    return layers.styled_union(*_all_layers(spark, data_dir))
+
+
+def layer_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legend counts per layer and class."""
+    return layers.class_counts(styled_layers(spark, data_dir))

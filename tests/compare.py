@@ -53,8 +53,15 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((v is None, "" if v is None else (round(v, 6) if isinstance(v, float) else str(v)))
-                 for v in row)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((1, 0, 0.0, ""))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append((0, 0, round(float(v), 6), ""))
+        else:
+            out.append((0, 1, 0.0, str(v)))
+    return tuple(out)
 
 
 def _close(a, b) -> bool:
@@ -70,14 +77,16 @@ def _close(a, b) -> bool:
 
 def assert_same_rows(spark_df, sql: str, data_dir: str, ordered: bool = False) -> None:
     """Fail unless the Spark DataFrame and the SQL give the same rows and columns."""
-    got = spark_df.toPandas()
-    want = duckdb_for(data_dir).execute(sql).df()
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = _rows(got), _rows(want)
+    got_cols = spark_df.columns
+    g = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
+    cur = duckdb_for(data_dir).execute(sql)
+    want_cols = [d[0] for d in cur.description]
+    w = [tuple(_norm(v) for v in r) for r in cur.fetchall()]
+    assert got_cols == want_cols, (got_cols, want_cols)
     assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
     if not ordered:
         g, w = sorted(g, key=_key), sorted(w, key=_key)
     for i, (a, b) in enumerate(zip(g, w)):
         assert len(a) == len(b)
-        for c, x, y in zip(got.columns, a, b):
+        for c, x, y in zip(got_cols, a, b):
             assert _close(x, y), f"row {i} column {c}: {x!r} != {y!r}\n got {a}\nwant {b}"
