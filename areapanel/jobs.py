@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapanel.operators import select_geo_layers
-from areapanel.plans import county, layers, state
+from areapanel.plans import county, layers, quality, state, trends
 from areapanel.plans.window import DEFAULT_WINDOW, StudyWindow
 from areapanel.sources import Tables
 
@@ -224,3 +224,129 @@ def styled_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legend counts per layer and class."""
     return layers.class_counts(styled_layers(spark, data_dir))
+
+
+# Reports -------------------------------------------------------------------
+
+def _current_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = county.extract_rows(Tables(spark, data_dir).county_deaths, keep_raw=("state",))
+    return county.current_counts(rows)
+
+
+def county_extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract rows that cannot serve as counts, with the reason."""
+    return quality.extract_rejects(Tables(spark, data_dir).county_deaths)
+
+
+def county_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed county codes with their repaired form and boundary match."""
+    t = Tables(spark, data_dir)
+    return quality.code_repair(t.county_deaths, t.county_boundaries)
+
+
+def extract_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract file: arrival times and row counts by kind."""
+    return quality.load_audit(Tables(spark, data_dir).county_deaths)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County data rows received more than a year after their data year."""
+    return quality.late_arrivals(Tables(spark, data_dir).county_deaths)
+
+
+def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and current counts of every revised county, year and intent."""
+    return quality.revision_history(county.extract_rows(Tables(spark, data_dir).county_deaths))
+
+
+def suppression_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of current county suicide cells hidden by suppression."""
+    return quality.suppression_share(Tables(spark, data_dir).county_deaths)
+
+
+def approx_reporting_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties reporting any death per state code and year."""
+    return quality.approx_reporting_counties(Tables(spark, data_dir).county_deaths)
+
+
+def approx_rate_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles of county suicide rates per state and year."""
+    return quality.approx_rate_deciles(_current(spark, data_dir))
+
+
+def state_name_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw state spelling and its normalised name."""
+    t = Tables(spark, data_dir)
+    return quality.state_name_map(t.cause_deaths, t.state_unemployment)
+
+
+def unmatched_state_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State names missing from at least one of the four state sources."""
+    t = Tables(spark, data_dir)
+    return quality.unmatched_state_names(
+        state.event_panel(t.cause_deaths), state.population_panel(t.state_population),
+        state.unemployment_panel(t.state_unemployment), t.state_boundaries,
+    )
+
+
+def unmatched_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties with suicide rows but no unemployment row or no polygon."""
+    t = Tables(spark, data_dir)
+    return quality.unmatched_counties(_current(spark, data_dir), t.county_unemployment, t.county_boundaries)
+
+
+def duplicate_panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area-year keys repeated within a state source panel."""
+    t = Tables(spark, data_dir)
+    return quality.duplicate_panel_keys(
+        state.event_panel(t.cause_deaths), state.population_panel(t.state_population),
+        state.unemployment_panel(t.state_unemployment),
+    )
+
+
+def panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window years missing from each state's and county's level series."""
+    return quality.panel_gaps(_state_levels(spark, data_dir), _county_levels(spark, data_dir))
+
+
+def state_county_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State suicide counts against the sum of their counties' current counts."""
+    t = Tables(spark, data_dir)
+    return quality.state_county_consistency(_current_with_state(spark, data_dir), state.event_panel(t.cause_deaths))
+
+
+def class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How states move between classes from one year to the next."""
+    return trends.class_transitions(_state_levels(spark, data_dir), "area")
+
+
+def county_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How counties move between classes from one year to the next, per state."""
+    return trends.class_transitions(_county_levels(spark, data_dir), "area_code", ("state_abbr",), "counties")
+
+
+def persistent_high_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties in the top class of both measures in every window year."""
+    return trends.persistent_high(_county_levels(spark, data_dir))
+
+
+def state_unemployment_terciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State unemployment terciles per year."""
+    return trends.unemployment_terciles(state.unemployment_panel(Tables(spark, data_dir).state_unemployment))
+
+
+def county_rate_terciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County suicide-rate terciles per state and year."""
+    return trends.county_rate_terciles(_current(spark, data_dir))
+
+
+def county_vs_state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's suicide rate relative to its state's."""
+    t = Tables(spark, data_dir)
+    rates = state.suicide_rates(state.event_panel(t.cause_deaths), state.population_panel(t.state_population))
+    return trends.county_vs_state(_current_with_state(spark, data_dir), rates)
+
+
+def population_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every year of state population with growth from the previous year."""
+    return trends.population_history(Tables(spark, data_dir).state_population)

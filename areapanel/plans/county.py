@@ -55,8 +55,12 @@ def is_footer_row() -> Column:
     return F.col("county").isNull() & F.col("year").isNull()
 
 
-def parse_extract(raw: DataFrame) -> DataFrame:
-    """Typed columns of extract rows, without filtering or de-duplication."""
+def parse_extract(raw: DataFrame, keep_raw: tuple[str, ...] = ()) -> DataFrame:
+    """Typed columns of extract rows, without filtering or de-duplication.
+
+    ``keep_raw`` names raw columns to carry along unparsed, such as the
+    publisher's ``state`` name or the ``deaths`` cell text.
+    """
     return raw.select(
         first_token("county").alias("area"),
         after_first_comma("county").alias("state_abbr"),
@@ -69,16 +73,17 @@ def parse_extract(raw: DataFrame) -> DataFrame:
         parse_decimal("crude_rate").alias("crude_rate"),
         "received_at",
         "source_file",
+        *[F.col(c).alias(f"raw_{c}") for c in keep_raw],
     )
 
 
-def extract_rows(county_deaths: DataFrame) -> DataFrame:
+def extract_rows(county_deaths: DataFrame, keep_raw: tuple[str, ...] = ()) -> DataFrame:
     """Typed data rows of all extracts; exact repeated raw rows count once.
 
     Suppressed (``Suppressed``), missing and other non-numeric counts become
     NULL, never 0, so they cannot pass for a real zero downstream.
     """
-    return parse_extract(county_deaths.filter(is_data_row()).dropDuplicates())
+    return parse_extract(county_deaths.filter(is_data_row()).dropDuplicates(), keep_raw)
 
 
 def excluded_row_counts(county_deaths: DataFrame) -> DataFrame:
@@ -90,8 +95,12 @@ def excluded_row_counts(county_deaths: DataFrame) -> DataFrame:
 
 
 def current_counts(rows: DataFrame) -> DataFrame:
-    """The current row(s) of each (area_code, period, intent): latest received_at wins."""
-    return latest_versions(rows.select(*EXTRACT_COLUMNS), CURRENT_KEY, "received_at")
+    """The current row(s) of each (area_code, period, intent): latest received_at wins.
+
+    Raw columns carried by :func:`extract_rows` (``raw_*``) stay attached.
+    """
+    extra = [c for c in rows.columns if c.startswith("raw_")]
+    return latest_versions(rows.select(*EXTRACT_COLUMNS, *extra), CURRENT_KEY, "received_at")
 
 
 def unemployment_panel(unemployment: DataFrame, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
