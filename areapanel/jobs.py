@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapanel.operators import select_geo_layers
-from areapanel.plans import county, layers, quality, state, trends
+from areapanel.plans import county, layers, quality, state, study, trends
 from areapanel.plans.window import DEFAULT_WINDOW, StudyWindow
-from areapanel.sources import Tables
+from areapanel.session import scratch_dir
+from areapanel.sources import Tables, table_path
+from areapanel.streaming import feed
 
 FULL_SPAN = StudyWindow(2005, 2019)
 
@@ -350,3 +352,44 @@ def county_vs_state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def population_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every year of state population with growth from the previous year."""
     return trends.population_history(Tables(spark, data_dir).state_population)
+
+
+# Stored outputs ------------------------------------------------------------
+
+def full_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store both studies in a fresh folder; report rows per layer."""
+    out = scratch_dir(spark, "full-study")
+    return study.run_full_study(spark, Tables(spark, data_dir), out)
+
+
+def study_period_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the state panels, rerun 2009 in place, and return the stored levels."""
+    out = scratch_dir(spark, "period-rerun")
+    t = Tables(spark, data_dir)
+    study.store_state_panels(spark, t, out)
+    return study.rerun_state_period(spark, t, out, 2009).orderBy("period", "area")
+
+
+def layer_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the state level layers and return them as read back from storage."""
+    out = scratch_dir(spark, "layer-export")
+    return study.export_roundtrip(spark, state_level_geo_layers(spark, data_dir), out)
+
+
+# Streams -------------------------------------------------------------------
+
+def county_feed_current_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the county extracts into a stored current-counts table and return it."""
+    out = scratch_dir(spark, "county-feed")
+    return feed.run_current_counts_stream(
+        spark, table_path(data_dir, "county_deaths"), f"{out}/current_counts", f"{out}/_stream_checkpoint"
+    )
+
+
+def county_levels_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the county extracts, keeping stored county panels current; return the levels."""
+    out = scratch_dir(spark, "county-incremental")
+    return feed.run_county_panel_stream(
+        spark, table_path(data_dir, "county_deaths"), Tables(spark, data_dir).county_unemployment,
+        out, f"{out}/_stream_checkpoint",
+    )

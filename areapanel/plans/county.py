@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from areapanel.functions import (
     after_first_comma,
@@ -36,6 +37,13 @@ LEVEL_COLUMNS = [
     "area", "area_code", "state_abbr", "period", "population", "events", "rate_percent",
     "covariate_percent", "bimode",
 ]
+LEVEL_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("area", "area_code", "state_abbr")]
+    + [T.StructField("period", T.IntegerType())]
+    + [T.StructField(c, T.LongType()) for c in ("population", "events")]
+    + [T.StructField(c, T.DoubleType()) for c in ("rate_percent", "covariate_percent")]
+    + [T.StructField("bimode", T.StringType())]
+)
 CHANGE_COLUMNS = [
     "area", "state_abbr", "area_code", "period_from", "period_to", "events_from", "events_to",
     "rate_percent_diff", "covariate_percent_diff", "bimode",

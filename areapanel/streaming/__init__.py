@@ -1,0 +1 @@
+"""Streaming ingestion of county extracts with incremental panel upkeep."""
