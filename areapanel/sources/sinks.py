@@ -10,8 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _balanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Cluster rows by output partition before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution merge small shuffle
+    partitions and split a skewed one, so each output partition gets a few
+    well-sized files instead of one small file per task, and a partition
+    holding a large share of the rows is still written by many tasks.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a dataset, replacing whatever was stored at ``path`` before."""
+    if partition_by:
+        df = _balanced(df, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -25,7 +38,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     folder and the commit swaps in just the partitions that received rows.
     """
     (
-        df.write.mode("overwrite")
+        _balanced(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
