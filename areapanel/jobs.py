@@ -81,6 +81,16 @@ def state_cause_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _state_levels(spark, data_dir, cause=None)
 
 
+def state_window_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change per state between the window's first and last year, with a 3x3 class."""
+    return state.window_change(_state_levels(spark, data_dir))
+
+
+def state_rate_terciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State suicide-rate terciles per year, the rate half of the class on its own."""
+    return trends.state_rate_terciles(state_suicide_rates(spark, data_dir))
+
+
 def state_changes_year_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2007-2008 state changes in the original per-pair layout."""
     return state.year_columns_of_changes(state.changes(_state_levels(spark, data_dir)), DEFAULT_WINDOW.first)

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areapanel.functions import class_label
-from areapanel.session import shared_dir
+from areapanel.session import cut_lineage
 
 STRATEGIES = ("window", "sharded")
 
@@ -73,15 +73,13 @@ def quantile_tile(
 def _sharded_tile(df: DataFrame, value: str, by: list[str], tie_break: list[str], k: int,
                   name: str) -> DataFrame:
     spark = df.sparkSession
-    shared_dir(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in by] + _sort_keys(value, tie_break)
-    ordered = (
+    ordered = cut_lineage(
         df.repartitionByRange(partitions, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     # One row per (partition, group): groups are contiguous in the global
     # order, so there are at most partitions + groups such rows.

@@ -160,6 +160,35 @@ def changes(level_rows: DataFrame, k: int = 3, strategy: str = "window") -> Data
     return classed.select(*CHANGE_COLUMNS)
 
 
+def window_change(level_rows: DataFrame, window: StudyWindow = DEFAULT_WINDOW, k: int = 3) -> DataFrame:
+    """Differences between each state's first and last window year, classed together.
+
+    Intermediate years may be missing; only both end years are needed.
+    """
+    p = pair_periods(
+        level_rows, "area",
+        ["area_code", "population", "events", "rate_percent", "covariate_percent"],
+        gap=window.last - window.first, first_period=window.first,
+    )
+    diff = p.select(
+        F.col("area_a").alias("area"),
+        F.col("area_code_a").alias("area_code"),
+        F.col("period_a").alias("period_from"),
+        F.col("period_b").alias("period_to"),
+        F.col("population_a").alias("population_from"),
+        F.col("population_b").alias("population_to"),
+        F.col("events_a").alias("events_from"),
+        F.col("events_b").alias("events_to"),
+        (F.col("rate_percent_b") - F.col("rate_percent_a")).alias("rate_percent_diff"),
+        (F.col("covariate_percent_b") - F.col("covariate_percent_a")).alias("covariate_percent_diff"),
+    )
+    classed = bivariate_class(
+        diff, "covariate_percent_diff", "rate_percent_diff", by=["period_from"], tie_break=["area"],
+        k=k, other_measure_breaks_ties=True,
+    )
+    return classed.select(*CHANGE_COLUMNS)
+
+
 def state_study(cause_deaths: DataFrame, population: DataFrame, unemployment: DataFrame,
                 window: StudyWindow = DEFAULT_WINDOW, k: int = 3, cause: str | None = EVENT_CAUSE,
                 ) -> DataFrame:

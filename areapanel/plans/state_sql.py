@@ -89,7 +89,8 @@ def levels_sql(first: int = 2007, last: int = 2011, k: int = 3, cause: str | Non
     ) j"""
 
 
-def changes_sql(first: int = 2007, last: int = 2011, k: int = 3) -> str:
+def changes_sql(first: int = 2007, last: int = 2011, k: int = 3, gap: int = 1,
+                from_period: int | None = None) -> str:
     return f"""
     SELECT area, area_code, period_from, period_to, population_from, population_to, events_from,
            events_to, rate_percent_diff, covariate_percent_diff,
@@ -104,7 +105,8 @@ def changes_sql(first: int = 2007, last: int = 2011, k: int = 3) -> str:
              b.rate_percent - a.rate_percent AS rate_percent_diff,
              b.covariate_percent - a.covariate_percent AS covariate_percent_diff
       FROM ({levels_sql(first, last, k)}) a JOIN ({levels_sql(first, last, k)}) b
-        ON a.area = b.area AND b.period = a.period + 1
+        ON a.area = b.area AND b.period = a.period + {gap}
+      {"" if from_period is None else f"WHERE a.period = {from_period}"}
     ) d"""
 
 
@@ -129,3 +131,10 @@ SELECT area AS state, area_code AS fips, population_from AS population_07,
        rate_percent_diff AS suicide_percent_diff, covariate_percent_diff AS unemployment_percent_diff,
        bimode
 FROM ({changes_sql()}) c WHERE period_from = 2007"""
+
+STATE_WINDOW_CHANGE_SQL = changes_sql(gap=4, from_period=2007)
+STATE_RATE_TERCILES_SQL = f"""
+SELECT area, area_code, period, rate_percent,
+       CAST(ntile(3) OVER (PARTITION BY period ORDER BY rate_percent ASC NULLS FIRST,
+                           area ASC NULLS FIRST) AS INTEGER) AS tile
+FROM ({STATE_SUICIDE_RATES_SQL}) r"""

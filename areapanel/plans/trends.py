@@ -62,6 +62,13 @@ def unemployment_terciles(panel: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def state_rate_terciles(rates: DataFrame, k: int = 3) -> DataFrame:
+    """State suicide rates cut into equal-count tiles per year, ties by area."""
+    return quantile_tile(rates, "rate_percent", ["period"], ["area"], k=k).select(
+        "area", "area_code", "period", "rate_percent", "tile"
+    )
+
+
 def county_rate_terciles(current: DataFrame, window: StudyWindow = DEFAULT_WINDOW, k: int = 3) -> DataFrame:
     """County suicide rates cut into tiles per state and year, ties by code."""
     rates = county.event_rates(current, window)
