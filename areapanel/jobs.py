@@ -103,8 +103,11 @@ def county_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return county.extract_rows(Tables(spark, data_dir).county_deaths)
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return county.current_counts(county.extract_rows(Tables(spark, data_dir).county_deaths))
+def _current(spark: SparkSession, data_dir: str, window: StudyWindow | None = None,
+             intent: str | None = None, keep_raw: tuple[str, ...] = ()) -> DataFrame:
+    """Current county rows, optionally only of one intent inside a window."""
+    rows = county.extract_rows(Tables(spark, data_dir).county_deaths, keep_raw=keep_raw)
+    return county.current_counts(county.study_rows(rows, window, intent))
 
 
 def county_current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +121,10 @@ def county_unemployment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _county_levels(spark: SparkSession, data_dir: str, intent: str | None = county.EVENT_INTENT,
-                   pooled: bool = False, strategy: str = "window") -> DataFrame:
+                   pooled: bool = False, strategy: str = "auto") -> DataFrame:
     t = Tables(spark, data_dir)
-    return county.levels(_current(spark, data_dir), county.unemployment_panel(t.county_unemployment),
+    current = _current(spark, data_dir, DEFAULT_WINDOW, intent)
+    return county.levels(current, county.unemployment_panel(t.county_unemployment),
                          intent=intent, pooled=pooled, strategy=strategy)
 
 
@@ -241,8 +245,7 @@ def layer_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports -------------------------------------------------------------------
 
 def _current_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = county.extract_rows(Tables(spark, data_dir).county_deaths, keep_raw=("state",))
-    return county.current_counts(rows)
+    return _current(spark, data_dir, DEFAULT_WINDOW, county.EVENT_INTENT, keep_raw=("state",))
 
 
 def county_extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,7 +286,7 @@ def approx_reporting_counties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rate_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deciles of county suicide rates per state and year."""
-    return quality.approx_rate_deciles(_current(spark, data_dir))
+    return quality.approx_rate_deciles(_current(spark, data_dir, DEFAULT_WINDOW, county.EVENT_INTENT))
 
 
 def state_name_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,7 +307,8 @@ def unmatched_state_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counties with suicide rows but no unemployment row or no polygon."""
     t = Tables(spark, data_dir)
-    return quality.unmatched_counties(_current(spark, data_dir), t.county_unemployment, t.county_boundaries)
+    return quality.unmatched_counties(_current(spark, data_dir, DEFAULT_WINDOW, county.EVENT_INTENT),
+                                      t.county_unemployment, t.county_boundaries)
 
 
 def duplicate_panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,7 +353,7 @@ def state_unemployment_terciles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def county_rate_terciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """County suicide-rate terciles per state and year."""
-    return trends.county_rate_terciles(_current(spark, data_dir))
+    return trends.county_rate_terciles(_current(spark, data_dir, DEFAULT_WINDOW, county.EVENT_INTENT))
 
 
 def county_vs_state_rates(spark: SparkSession, data_dir: str) -> DataFrame:

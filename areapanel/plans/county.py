@@ -102,6 +102,22 @@ def excluded_row_counts(county_deaths: DataFrame) -> DataFrame:
     )
 
 
+def study_rows(rows: DataFrame, window: StudyWindow | None = DEFAULT_WINDOW,
+               intent: str | None = EVENT_INTENT) -> DataFrame:
+    """Extract rows of one intent (or all) inside the window.
+
+    Period and intent are part of the version key, so restricting rows
+    before :func:`current_counts` gives the same current rows as restricting
+    after it, while both sides of the latest-version join read only the
+    study's rows from the scan.
+    """
+    if window is not None:
+        rows = rows.filter(F.col("period").between(window.first, window.last))
+    if intent is not None:
+        rows = rows.filter(F.col("intent") == F.lit(intent))
+    return rows
+
+
 def current_counts(rows: DataFrame) -> DataFrame:
     """The current row(s) of each (area_code, period, intent): latest received_at wins.
 
@@ -134,12 +150,15 @@ def event_rates(current: DataFrame, window: StudyWindow = DEFAULT_WINDOW,
 
 def levels(current: DataFrame, covariate: DataFrame, window: StudyWindow = DEFAULT_WINDOW,
            intent: str | None = EVENT_INTENT, pooled: bool = False, k: int = 3,
-           strategy: str = "window") -> DataFrame:
+           strategy: str = "auto") -> DataFrame:
     """County rates joined to unemployment by (area, state_abbr, period), with class.
 
     Names match exactly, so a trailing space fails to match. Classes rank
     within each state and year, or within each year over all states when
-    ``pooled``; ties go by county code. With ``intent=None`` every intent is
+    ``pooled``; ties go by county code. The default ``auto`` strategy
+    measures the largest group and ranks it in one window task only when it
+    fits one; a state holding a large share of all counties is ranked by the
+    sharded strategy instead. With ``intent=None`` every intent is
     its own study and the output starts with an ``intent`` column.
     """
     rates = event_rates(current, window, intent)
@@ -168,7 +187,7 @@ def _change_rows(level_rows: DataFrame, gap: int = 1, first_period: int | None =
     )
 
 
-def changes(level_rows: DataFrame, k: int = 3, strategy: str = "window") -> DataFrame:
+def changes(level_rows: DataFrame, k: int = 3, strategy: str = "auto") -> DataFrame:
     """Differences between each county's adjacent years, classed within state and pair."""
     diff = _change_rows(level_rows)
     classed = bivariate_class(diff, "covariate_percent_diff", "rate_percent_diff",
@@ -177,14 +196,15 @@ def changes(level_rows: DataFrame, k: int = 3, strategy: str = "window") -> Data
     return classed.select(*CHANGE_COLUMNS)
 
 
-def window_change(level_rows: DataFrame, window: StudyWindow = DEFAULT_WINDOW, k: int = 3) -> DataFrame:
+def window_change(level_rows: DataFrame, window: StudyWindow = DEFAULT_WINDOW, k: int = 3,
+                  strategy: str = "auto") -> DataFrame:
     """Difference between the window's first and last year, classed within state.
 
     Intermediate years may be missing; only both end years are needed.
     """
     diff = _change_rows(level_rows, gap=window.last - window.first, first_period=window.first)
     classed = bivariate_class(diff, "covariate_percent_diff", "rate_percent_diff",
-                              by=["state_abbr"], tie_break=["area_code"], k=k)
+                              by=["state_abbr"], tie_break=["area_code"], k=k, strategy=strategy)
     return classed.select(*CHANGE_COLUMNS)
 
 

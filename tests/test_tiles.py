@@ -91,3 +91,18 @@ def test_bivariate_strategies_agree(spark):
     s = {r.area: r.bimode for r in bivariate_class(df, "x", "y", ["g"], ["area"], other_measure_breaks_ties=True,
                                                   strategy="sharded").collect()}
     assert w == s
+
+
+def test_auto_strategy_switches_on_group_size(spark):
+    from areapanel.operators.tiles import resolve_strategy
+
+    rows = make_rows(21, 300, 3, 0.2, 12)
+    df = spark.createDataFrame(rows, "g string, v double, id string")
+    _, small = resolve_strategy(df, ["g"], "auto", max_window_rows=10_000)
+    _, large = resolve_strategy(df, ["g"], "auto", max_window_rows=50)
+    assert (small, large) == ("window", "sharded")
+    want = brute_tiles(rows, 3)
+    for limit in (10_000, 50):
+        got = bivariate_class(df.withColumn("w", df.v), "v", "w", ["g"], ["id"], max_window_rows=limit,
+                              strategy="auto", name="c").collect()
+        assert {r.id: int(r.c.split(".")[0]) for r in got} == want
