@@ -15,12 +15,21 @@ from areapanel.operators import select_geo_layers
 from areapanel.plans import county, layers, quality, state, study, trends
 from areapanel.plans.window import DEFAULT_WINDOW, StudyWindow
 from areapanel.session import scratch_dir
-from areapanel.sources import Tables, table_path
+from areapanel.sources import Tables, table_path, write_table
 from areapanel.streaming import feed
 
 FULL_SPAN = StudyWindow(2005, 2019)
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str] | None = None,
+            side: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Store a job's result (and side outputs beside it) in a fresh folder; return it read back."""
+    out = scratch_dir(spark, name)
+    for side_name, side_df in (side or {}).items():
+        write_table(side_df, f"{out}/{side_name}")
+    return study.store(spark, df, f"{out}/{name}", partition_by)
+
+
 # State study ---------------------------------------------------------------
 
 def state_unemployment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +43,10 @@ def state_population_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_suicide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State suicide counts per state and window year."""
-    return state.event_panel(Tables(spark, data_dir).cause_deaths)
+    """State suicide counts per state and window year; unparsed counts go to a quarantine table."""
+    deaths = Tables(spark, data_dir).cause_deaths
+    write_table(state.event_rejects(deaths), f"{scratch_dir(spark, 'state-suicide-panel')}/quarantine")
+    return state.event_panel(deaths)
 
 
 def state_suicide_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +63,16 @@ def _state_levels(spark: SparkSession, data_dir: str, window: StudyWindow = DEFA
 
 
 def state_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State suicide rate, unemployment, ratio and 3x3 class, ordered by period and area."""
-    return _state_levels(spark, data_dir).orderBy("period", "area")
+    """State suicide rate, unemployment, ratio and 3x3 class, ordered by period and area.
+
+    The level table is stored partitioned by period and returned as read back.
+    """
+    return _stored(spark, "state_levels", _state_levels(spark, data_dir), ["period"]).orderBy("period", "area")
 
 
 def state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes between adjacent years per state, with a 3x3 class per pair."""
-    return state.changes(_state_levels(spark, data_dir))
+    """Changes between adjacent years per state, with a 3x3 class per pair, stored by period_from."""
+    return _stored(spark, "state_changes", state.changes(_state_levels(spark, data_dir)), ["period_from"])
 
 
 def state_levels_full_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +113,14 @@ def state_changes_year_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 # County study --------------------------------------------------------------
 
 def county_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed data rows of the county death extracts."""
-    return county.extract_rows(Tables(spark, data_dir).county_deaths)
+    """Typed data rows of the county death extracts.
+
+    The subtotal and footer rows left out are counted per extract file and
+    stored beside the job's output.
+    """
+    raw = Tables(spark, data_dir).county_deaths
+    write_table(county.excluded_row_counts(raw), f"{scratch_dir(spark, 'county-extract-rows')}/excluded_rows")
+    return county.extract_rows(raw)
 
 
 def _current(spark: SparkSession, data_dir: str, window: StudyWindow | None = None,
@@ -111,8 +131,15 @@ def _current(spark: SparkSession, data_dir: str, window: StudyWindow | None = No
 
 
 def county_current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current count per county, year and intent after all revisions."""
-    return _current(spark, data_dir)
+    """Current count per county, year and intent after all revisions.
+
+    The extract rows are upserted into a stored current-counts table (keyed
+    by area_code, period and intent, partitioned by period), which is
+    returned as read back.
+    """
+    table = f"{scratch_dir(spark, 'county-current-counts')}/current_counts"
+    feed.upsert_current_counts(spark, county.extract_rows(Tables(spark, data_dir).county_deaths), table)
+    return feed.read_current_counts(spark, table)
 
 
 def county_unemployment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +156,8 @@ def _county_levels(spark: SparkSession, data_dir: str, intent: str | None = coun
 
 
 def county_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """County suicide rate, unemployment and a 3x3 class within each state and year."""
-    return _county_levels(spark, data_dir)
+    """County suicide rate, unemployment and a 3x3 class within each state and year, stored by period."""
+    return _stored(spark, "county_levels", _county_levels(spark, data_dir), ["period"])
 
 
 def county_levels_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,8 +185,8 @@ def county_intent_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes between adjacent years per county, classed within state and pair."""
-    return county.changes(_county_levels(spark, data_dir))
+    """Changes between adjacent years per county, classed within state and pair, stored by period_from."""
+    return _stored(spark, "county_changes", county.changes(_county_levels(spark, data_dir)), ["period_from"])
 
 
 def county_window_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,43 +201,64 @@ def county_levels_year_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Map layers ----------------------------------------------------------------
 
-def state_level_geo_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State level rows with polygons, one layer per year."""
+def _state_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.state_level_layers(_state_levels(spark, data_dir), Tables(spark, data_dir).state_boundaries)
 
 
+def _stored_layers(spark: SparkSession, name: str, rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Store layers partitioned by layer, with the study's layer catalog beside them."""
+    return _stored(spark, name, rows, ["layer"], side={"geometry_columns": catalog})
+
+
+def state_level_geo_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State level rows with polygons, one layer per year; stored by layer and catalogued."""
+    return _stored_layers(spark, "state_level_geo_layers", _state_layers(spark, data_dir),
+                          _state_catalog(spark, data_dir))
+
+
 def state_change_geo_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State change rows with polygons, one layer per adjacent pair."""
-    return layers.state_change_layers(state.changes(_state_levels(spark, data_dir)),
+    """State change rows with polygons, one layer per adjacent pair; stored by layer and catalogued."""
+    rows = layers.state_change_layers(state.changes(_state_levels(spark, data_dir)),
                                       Tables(spark, data_dir).state_boundaries)
+    return _stored_layers(spark, "state_change_geo_layers", rows, _state_catalog(spark, data_dir))
 
 
 def county_level_geo_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """County level rows with polygons and attributes, one layer per year."""
-    return layers.county_level_layers(_county_levels(spark, data_dir), Tables(spark, data_dir).county_boundaries)
+    """County level rows with polygons and attributes, one layer per year; stored and catalogued."""
+    rows = layers.county_level_layers(_county_levels(spark, data_dir), Tables(spark, data_dir).county_boundaries)
+    return _stored_layers(spark, "county_level_geo_layers", rows, _county_catalog(spark, data_dir))
 
 
 def county_change_geo_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """County change rows with polygons and attributes, one layer per adjacent pair."""
-    return layers.county_change_layers(county.changes(_county_levels(spark, data_dir)),
+    """County change rows with polygons and attributes, one layer per pair; stored and catalogued."""
+    rows = layers.county_change_layers(county.changes(_county_levels(spark, data_dir)),
                                        Tables(spark, data_dir).county_boundaries)
+    return _stored_layers(spark, "county_change_geo_layers", rows, _county_catalog(spark, data_dir))
 
 
-def state_layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Geometry catalog of the state study."""
+def _state_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.layer_catalog(spark, Tables(spark, data_dir).geometry_columns, "state_boundaries",
                                 layers.STATE_PREFIX)
 
 
-def county_layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Geometry catalog of the county study."""
+def _county_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.layer_catalog(spark, Tables(spark, data_dir).geometry_columns, "county_boundaries",
                                 layers.COUNTY_PREFIX)
 
 
+def state_layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geometry catalog of the state study, written as a table and read back."""
+    return _stored(spark, "state_layer_catalog", _state_catalog(spark, data_dir))
+
+
+def county_layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geometry catalog of the county study, written as a table and read back."""
+    return _stored(spark, "county_layer_catalog", _county_catalog(spark, data_dir))
+
+
 def geo_layer_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog entries of both studies that are map layers by name."""
-    both = state_layer_catalog(spark, data_dir).unionByName(county_layer_catalog(spark, data_dir))
+    both = _state_catalog(spark, data_dir).unionByName(_county_catalog(spark, data_dir))
     return select_geo_layers(both)
 
 
@@ -232,14 +280,18 @@ def _all_layers(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     ]
 
 
-def styled_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map-ready rows of every layer of both studies."""
+def _styled(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.styled_union(*_all_layers(spark, data_dir))
 
 
+def styled_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map-ready rows of every layer of both studies, stored as one dataset partitioned by layer."""
+    return _stored(spark, "styled_layers", _styled(spark, data_dir), ["layer"])
+
+
 def layer_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legend counts per layer and class."""
-    return layers.class_counts(styled_layers(spark, data_dir))
+    return layers.class_counts(_styled(spark, data_dir))
 
 
 # Reports -------------------------------------------------------------------
@@ -249,8 +301,8 @@ def _current_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract rows that cannot serve as counts, with the reason."""
-    return quality.extract_rejects(Tables(spark, data_dir).county_deaths)
+    """Extract rows that cannot serve as counts, with the reason, stored as a quarantine table."""
+    return _stored(spark, "county_extract_rejects", quality.extract_rejects(Tables(spark, data_dir).county_deaths))
 
 
 def county_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,7 +439,7 @@ def study_period_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the state level layers and return them as read back from storage."""
     out = scratch_dir(spark, "layer-export")
-    return study.export_roundtrip(spark, state_level_geo_layers(spark, data_dir), out)
+    return study.export_roundtrip(spark, _state_layers(spark, data_dir), out)
 
 
 # Streams -------------------------------------------------------------------

@@ -43,7 +43,7 @@ class StudyPaths:
         return os.path.join(self.root, name)
 
 
-def _store(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def store(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a dataset and return it read back with the same schema and column order."""
     write_table(df, path, partition_by)
     return read_table_back(spark, path, df.columns, schema=df.schema)
@@ -80,18 +80,18 @@ def run_full_study(spark: SparkSession, tables, out_dir: str,
     write_table(county.excluded_row_counts(tables.county_deaths), p.county_excluded_rows)
 
     # State study.
-    s_levels = _store(spark, state.state_study(tables.cause_deaths, tables.state_population,
+    s_levels = store(spark, state.state_study(tables.cause_deaths, tables.state_population,
                                                tables.state_unemployment, window=window),
                       p.state_levels, ["period"])
-    s_changes = _store(spark, state.changes(s_levels), p.state_changes, ["period_from"])
+    s_changes = store(spark, state.changes(s_levels), p.state_changes, ["period_from"])
 
     # County study.
-    current = _store(spark, county.current_counts(county.extract_rows(tables.county_deaths)),
+    current = store(spark, county.current_counts(county.extract_rows(tables.county_deaths)),
                      p.county_current_counts, ["period"])
-    c_levels = _store(spark, county.levels(current, county.unemployment_panel(tables.county_unemployment, window),
+    c_levels = store(spark, county.levels(current, county.unemployment_panel(tables.county_unemployment, window),
                                            window=window),
                       p.county_levels, ["period"])
-    c_changes = _store(spark, county.changes(c_levels), p.county_changes, ["period_from"])
+    c_changes = store(spark, county.changes(c_levels), p.county_changes, ["period_from"])
 
     # Map layers, one dataset per family, partitioned by layer name.
     families = {
@@ -100,7 +100,7 @@ def run_full_study(spark: SparkSession, tables, out_dir: str,
         "county_level_layers": layers.county_level_layers(c_levels, tables.county_boundaries),
         "county_change_layers": layers.county_change_layers(c_changes, tables.county_boundaries),
     }
-    stored = {name: _store(spark, df, getattr(p, name), ["layer"]) for name, df in families.items()}
+    stored = {name: store(spark, df, getattr(p, name), ["layer"]) for name, df in families.items()}
 
     write_table(layers.layer_catalog(spark, tables.geometry_columns, "state_boundaries",
                                      layers.STATE_PREFIX, window), p.state_geometry_columns)
@@ -123,7 +123,7 @@ def store_state_panels(spark: SparkSession, tables, out_dir: str,
                        window: StudyWindow = DEFAULT_WINDOW) -> StudyPaths:
     """Store the state level and change panels, partitioned by period."""
     p = StudyPaths(out_dir)
-    s_levels = _store(spark, state.state_study(tables.cause_deaths, tables.state_population,
+    s_levels = store(spark, state.state_study(tables.cause_deaths, tables.state_population,
                                                tables.state_unemployment, window=window),
                       p.state_levels, ["period"])
     write_table(state.changes(s_levels), p.state_changes, ["period_from"])
@@ -160,4 +160,4 @@ def rerun_state_period(spark: SparkSession, tables, out_dir: str, period: int,
 
 def export_roundtrip(spark: SparkSession, layer_rows: DataFrame, out_dir: str) -> DataFrame:
     """Write layer rows as a dataset partitioned by layer and read them back."""
-    return _store(spark, layer_rows, out_dir, ["layer"])
+    return store(spark, layer_rows, out_dir, ["layer"])
