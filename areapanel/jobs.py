@@ -9,7 +9,6 @@ session's shared folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from areapanel.operators import select_geo_layers
 from areapanel.plans import county, layers, quality, state, study, trends

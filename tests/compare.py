@@ -45,13 +45,6 @@ def _norm(v):
     return v
 
 
-def _rows(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
-
-
 def _key(row):
     out = []
     for v in row:

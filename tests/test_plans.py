@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from areapanel import jobs
-from areapanel.plans import state
-from areapanel.sources import read_table_back, write_table
+from areapanel.plans import county, state
+from areapanel.sources import Tables, read_table_back, write_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -16,15 +16,28 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def county_levels_plan(spark, data):
+    """The county level plan from the raw tables, ranked by windows."""
+    t = Tables(spark, data)
+    rows = county.study_rows(county.extract_rows(t.county_deaths))
+    return county.levels(county.current_counts(rows), county.unemployment_panel(t.county_unemployment),
+                         strategy="window")
+
+
 @pytest.mark.parametrize("name", [
-    "state_levels", "county_levels", "county_changes", "styled_layers", "state_county_consistency",
-    "revision_history", "county_extract_rejects", "population_history", "panel_gaps",
+    "_state_levels", "_styled", "state_county_consistency", "revision_history", "population_history",
+    "panel_gaps", "late_arrivals", "extract_load_audit", "county_vs_state_rates", "state_name_map",
 ])
 def test_no_python_in_plans(spark, data_root, name):
     text = plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
     assert not any(node in text for node in PYTHON_NODES)
 
 
+def test_no_python_in_county_levels(spark, data_root):
+    text = plan_text(county_levels_plan(spark, os.path.join(data_root, "sf0.001")))
+    assert not any(node in text for node in PYTHON_NODES)
+
+
 def test_state_filters_reach_the_scan(spark, data_root):
     text = plan_text(jobs.state_suicide_panel(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters: [IsNotNull(year), IsNotNull(cause_name), GreaterThanOrEqual(year,2007)" in text \
@@ -32,7 +45,7 @@ def test_state_filters_reach_the_scan(spark, data_root):
 
 
 def test_scans_read_only_needed_columns(spark, data_root):
-    text = plan_text(jobs.county_levels(spark, os.path.join(data_root, "sf0.001")))
+    text = plan_text(county_levels_plan(spark, os.path.join(data_root, "sf0.001")))
     scans = [line for line in text.splitlines() if "county_deaths" in line and "ReadSchema" in line]
     read_schemas = [s.split("ReadSchema:")[-1] for s in scans]
     assert read_schemas and all("notes" not in r and "age_adjusted" not in r for r in read_schemas)
@@ -41,8 +54,14 @@ def test_scans_read_only_needed_columns(spark, data_root):
 
 
 def test_windows_are_partitioned(spark, data_root):
-    text = plan_text(jobs.county_levels(spark, os.path.join(data_root, "sf0.001")))
-    assert "SinglePartition" not in text
+    text = plan_text(county_levels_plan(spark, os.path.join(data_root, "sf0.001")))
+    assert "Window" in text and "SinglePartition" not in text
+
+
+def test_study_filter_reaches_both_version_scans(spark, data_root):
+    text = plan_text(county_levels_plan(spark, os.path.join(data_root, "sf0.001")))
+    scans = [line for line in text.splitlines() if "FileScan" in line and "county_deaths" in line]
+    assert len(scans) == 2 and all("GreaterThanOrEqual(year,2007)" in s for s in scans)
 
 
 def test_period_filter_prunes_stored_partitions(spark, data_root, tmp_dir):
