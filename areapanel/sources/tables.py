@@ -113,10 +113,18 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema.
 
-    Parquet column pruning and filter pushdown apply to whatever the caller
-    selects and filters afterwards.
+    The declared types are applied to the declared columns the files
+    actually hold (a type that differs fails at the scan). A declared column
+    the files lack is left out rather than read as NULLs, so a job that
+    needs it, such as a study year's column, fails instead of returning an
+    empty result. Only the Parquet footers are read to learn the columns;
+    column pruning and filter pushdown apply to whatever the caller selects
+    and filters afterwards.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    present = set(spark.read.parquet(path).columns)
+    fields = [f for f in SCHEMAS[name].fields if f.name in present]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
 class Tables:

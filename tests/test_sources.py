@@ -32,3 +32,20 @@ def test_partitioned_write_round_trip_keeps_bytes_and_nulls(spark, tmp_dir):
     back = read_table_back(spark, path, df.columns, schema=df.schema)
     assert back.schema == df.schema
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_missing_year_column_in_files_is_an_error(spark, data_root, tmp_dir):
+    from areapanel import jobs
+
+    # A copy of the state unemployment table without its 2009 column.
+    src = os.path.join(data_root, "sf0.001", "state_unemployment.parquet")
+    spark.read.parquet(src).drop("annual_2009").write.parquet(os.path.join(tmp_dir, "state_unemployment.parquet"))
+    with pytest.raises(ValueError):
+        jobs.state_unemployment_panel(spark, tmp_dir)
+
+
+def test_declared_types_apply(spark, data_root):
+    from areapanel.sources import read_table
+
+    df = read_table(spark, os.path.join(data_root, "sf0.001"), "county_deaths")
+    assert dict(df.dtypes)["received_at"] == "timestamp_ntz" and dict(df.dtypes)["year"] == "int"
