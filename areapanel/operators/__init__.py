@@ -6,6 +6,7 @@ from areapanel.operators.reshape import (
     period_suffixed_view,
     require_columns,
     unpivot_periods,
+    with_normalised_names,
 )
 from areapanel.operators.tiles import bivariate_class, quantile_tile, tile_of_rank
 from areapanel.operators.pairs import pair_periods
@@ -37,4 +38,5 @@ __all__ = [
     "select_geo_layers",
     "tile_of_rank",
     "unpivot_periods",
+    "with_normalised_names",
 ]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areapanel.functions import parse_whole, percent_change, rescale_area_code, title_case
-from areapanel.operators import pair_periods, quantile_tile
+from areapanel.operators import pair_periods, quantile_tile, with_normalised_names
 from areapanel.plans import county
 from areapanel.plans.window import DEFAULT_WINDOW, StudyWindow
 from areapanel.sources.tables import FIRST_POPULATION_YEAR, LAST_POPULATION_YEAR
@@ -79,10 +79,13 @@ def county_rate_terciles(current: DataFrame, window: StudyWindow = DEFAULT_WINDO
 
 def county_vs_state(current: DataFrame, state_rates: DataFrame,
                     window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Each county's rate as a percentage of its state's rate in the same year."""
-    c = county.event_rates(current, window).select(
-        "area", "area_code", "period", title_case("raw_state").alias("_state"),
-        F.col("rate_percent").alias("county_rate_percent"),
+    """Each county's rate as a percentage of its state's rate in the same year.
+
+    The county rows carry the publisher's state spelling; each distinct
+    spelling is title-cased once and joined back.
+    """
+    c = with_normalised_names(county.event_rates(current, window), "raw_state", "_state", title_case).select(
+        "area", "area_code", "period", "_state", F.col("rate_percent").alias("county_rate_percent"),
     )
     s = state_rates.select(F.col("area").alias("_s_area"), F.col("period").alias("_s_period"),
                            F.col("rate_percent").alias("state_rate_percent"))
