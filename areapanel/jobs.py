@@ -105,7 +105,7 @@ def state_rate_terciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_changes_year_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 2007-2008 state changes in the original per-pair layout."""
+    """The 2007-2008 state changes in the per-pair layout with years in column names."""
     return state.year_columns_of_changes(state.changes(_state_levels(spark, data_dir)), DEFAULT_WINDOW.first)
 
 
@@ -194,7 +194,7 @@ def county_window_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_levels_year_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 2007 county levels in the original per-year layout."""
+    """The 2007 county levels in the per-year layout with the year in column names."""
     return county.year_columns_of_levels(_county_levels(spark, data_dir), DEFAULT_WINDOW.first)
 
 

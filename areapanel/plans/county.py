@@ -209,7 +209,7 @@ def window_change(level_rows: DataFrame, window: StudyWindow = DEFAULT_WINDOW, k
 
 
 def year_columns_of_levels(level_rows: DataFrame, period: int, intent: str = EVENT_INTENT) -> DataFrame:
-    """One year of county levels in the original layout, two-digit year in names."""
+    """One year of county levels in a per-year table layout, two-digit year in names."""
     yy = f"{period % 100:02d}"
     return level_rows.filter(F.col("period") == period).select(
         F.col("area").alias("county"),

@@ -3,8 +3,8 @@
 Sources are the state cause-of-death table (long), the state population
 table (wide) and the state unemployment table (wide). The long panels are
 joined on (area, period) with exact names: a spelling that differs between
-sources drops out silently, as it did in the original work, and the
-diagnostics in ``areapanel.plans.quality`` list those names.
+sources drops out silently, by design, and the diagnostics in
+``areapanel.plans.quality`` list those names.
 
 All periods live in one long DataFrame and are processed by one plan; no
 step loops over years.
@@ -198,7 +198,7 @@ def state_study(cause_deaths: DataFrame, population: DataFrame, unemployment: Da
 
 
 def year_columns_of_changes(change_rows: DataFrame, period_from: int) -> DataFrame:
-    """One adjacent pair in the original layout, two-digit years in column names."""
+    """One adjacent pair in a per-pair table layout, two-digit years in column names."""
     a, b = f"{period_from % 100:02d}", f"{(period_from + 1) % 100:02d}"
     rows = change_rows.filter(F.col("period_from") == period_from)
     return rows.select(

@@ -10,6 +10,7 @@ from areapanel.sources import read_csv, read_table_back, write_table
 
 def test_csv_doubled_quotes_and_converters(spark, tmp_dir):
     path = os.path.join(tmp_dir, "u.csv")
+    # A made-up file with a quoted name holding doubled quotes and a text cell.
     with open(path, "w") as f:
         f.write('State,2007\n"A, ""x""",4.0\nbeta gamma,N/A\n')
     df = read_csv(spark, path, ["State", "2007"], {"State": title_case, "2007": parse_decimal})
