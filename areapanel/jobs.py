@@ -99,6 +99,11 @@ def state_window_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.window_change(_state_levels(spark, data_dir))
 
 
+def state_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, the least-squares slope of the suicide rate over the window years."""
+    return trends.rate_trend(_state_levels(spark, data_dir))
+
+
 def state_rate_terciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """State suicide-rate terciles per year, the rate half of the class on its own."""
     return trends.state_rate_terciles(state_suicide_rates(spark, data_dir))
@@ -147,10 +152,11 @@ def county_unemployment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _county_levels(spark: SparkSession, data_dir: str, intent: str | None = county.EVENT_INTENT,
-                   pooled: bool = False, strategy: str = "auto") -> DataFrame:
+                   pooled: bool = False, strategy: str = "auto",
+                   window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     t = Tables(spark, data_dir)
-    current = _current(spark, data_dir, DEFAULT_WINDOW, intent)
-    return county.levels(current, county.unemployment_panel(t.county_unemployment),
+    current = _current(spark, data_dir, window, intent)
+    return county.levels(current, county.unemployment_panel(t.county_unemployment, window), window=window,
                          intent=intent, pooled=pooled, strategy=strategy)
 
 
@@ -193,6 +199,16 @@ def county_window_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return county.window_change(_county_levels(spark, data_dir))
 
 
+def county_levels_full_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county level study over every year 2005-2019."""
+    return _county_levels(spark, data_dir, window=FULL_SPAN)
+
+
+def county_changes_full_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County changes over every adjacent pair of 2005-2019, classed within state and pair."""
+    return county.changes(_county_levels(spark, data_dir, window=FULL_SPAN))
+
+
 def county_levels_year_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2007 county levels in the per-year layout with the year in column names."""
     return county.year_columns_of_levels(_county_levels(spark, data_dir), DEFAULT_WINDOW.first)

@@ -15,6 +15,15 @@ from areapanel.plans.state_sql import (
 
 _YEARS = "(2007), (2008), (2009), (2010), (2011)"
 
+
+def _unemployment_panel_sql(first: int = 2007, last: int = 2011) -> str:
+    years = ", ".join(f"({y})" for y in range(first, last + 1))
+    pick = " ".join(f"WHEN {y} THEN u.annual_{y}" for y in range(first, last + 1))
+    return f"""
+SELECT u.county AS area, u.state_abbr, CAST(y.period AS INTEGER) AS period,
+       {decimal_sql(f'CASE y.period {pick} END')} AS covariate_percent
+FROM county_unemployment u CROSS JOIN (VALUES {years}) y(period)"""
+
 EXTRACT_SELECT = f"""
     SELECT CASE WHEN strpos(county, ',') > 0 THEN substr(county, 1, strpos(county, ',') - 1)
                 ELSE county END AS area,
@@ -44,7 +53,8 @@ SELECT u.county AS area, u.state_abbr, CAST(y.period AS INTEGER) AS period,
 FROM county_unemployment u CROSS JOIN (VALUES {_YEARS}) y(period)"""
 
 
-def county_levels_sql(intent: str | None = "Suicide", pooled: bool = False) -> str:
+def county_levels_sql(intent: str | None = "Suicide", pooled: bool = False, first: int = 2007,
+                      last: int = 2011) -> str:
     intent_filter = f"AND c.intent = '{intent}'" if intent is not None else ""
     part = ("intent, " if intent is None else "") + ("" if pooled else "state_abbr, ") + "period"
     return f"""
@@ -59,9 +69,9 @@ def county_levels_sql(intent: str | None = "Suicide", pooled: bool = False) -> s
              100 * (CAST(c.events AS DOUBLE) / NULLIF(CAST(c.population AS DOUBLE), 0)) AS rate_percent,
              u.covariate_percent
       FROM ({COUNTY_CURRENT_COUNTS_SQL}) c
-      JOIN ({COUNTY_UNEMPLOYMENT_PANEL_SQL}) u
+      JOIN ({_unemployment_panel_sql(first, last)}) u
         ON c.area = u.area AND c.state_abbr = u.state_abbr AND c.period = u.period
-      WHERE c.period BETWEEN 2007 AND 2011 {intent_filter}
+      WHERE c.period BETWEEN {first} AND {last} {intent_filter}
     ) j"""
 
 
@@ -73,7 +83,9 @@ COUNTY_LEVELS_POOLED_SQL = f"SELECT {_LEVEL_COLS} FROM ({county_levels_sql(poole
 COUNTY_INTENT_LEVELS_SQL = f"SELECT intent, {_LEVEL_COLS} FROM ({county_levels_sql(intent=None)}) t"
 
 
-def county_changes_sql(gap: int = 1, first: int | None = None, by_pair: bool = True) -> str:
+def county_changes_sql(gap: int = 1, first: int | None = None, by_pair: bool = True,
+                       levels: str | None = None) -> str:
+    levels = levels or COUNTY_LEVELS_SQL
     first_filter = f"AND a.period = {first}" if first is not None else ""
     part = "state_abbr, period_from" if by_pair else "state_abbr"
     return f"""
@@ -88,12 +100,14 @@ def county_changes_sql(gap: int = 1, first: int | None = None, by_pair: bool = T
              a.events AS events_from, b.events AS events_to,
              b.rate_percent - a.rate_percent AS rate_percent_diff,
              b.covariate_percent - a.covariate_percent AS covariate_percent_diff
-      FROM ({COUNTY_LEVELS_SQL}) a JOIN ({COUNTY_LEVELS_SQL}) b
+      FROM ({levels}) a JOIN ({levels}) b
         ON a.area_code = b.area_code AND b.period = a.period + {gap} {first_filter}
     ) d"""
 
 
 COUNTY_CHANGES_SQL = county_changes_sql()
+COUNTY_LEVELS_FULL_SPAN_SQL = f"SELECT {_LEVEL_COLS} FROM ({county_levels_sql(first=2005, last=2019)}) t"
+COUNTY_CHANGES_FULL_SPAN_SQL = county_changes_sql(levels=COUNTY_LEVELS_FULL_SPAN_SQL)
 COUNTY_WINDOW_CHANGE_SQL = county_changes_sql(gap=4, first=2007, by_pair=False)
 
 COUNTY_LEVELS_YEAR_COLUMNS_SQL = f"""

@@ -263,3 +263,9 @@ def _population_history_sql() -> str:
 
 
 POPULATION_HISTORY_SQL = _population_history_sql()
+
+STATE_RATE_TREND_SQL = f"""
+SELECT area, count(rate_percent) AS years,
+       regr_slope(rate_percent, CAST(period AS DOUBLE)) AS slope_percent_per_year,
+       avg(rate_percent) AS mean_rate_percent
+FROM ({_STATE_LEVELS}) l GROUP BY area"""

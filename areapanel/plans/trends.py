@@ -55,6 +55,22 @@ def persistent_high(level_rows: DataFrame, window: StudyWindow = DEFAULT_WINDOW,
     )
 
 
+def rate_trend(level_rows: DataFrame, key: str = "area", window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Least-squares slope of each area's rate over the window's years.
+
+    ``years`` counts the rows with a rate; the slope (percentage points per
+    year) is NULL with fewer than two of them. One aggregate per area, with
+    map-side partial aggregation.
+    """
+    rows = level_rows.filter(F.col("period").between(window.first, window.last))
+    rate = F.col("rate_percent")
+    return rows.groupBy(key).agg(
+        F.count(rate).alias("years"),
+        F.regr_slope(rate, F.col("period").cast("double")).alias("slope_percent_per_year"),
+        F.avg(rate).alias("mean_rate_percent"),
+    )
+
+
 def unemployment_terciles(panel: DataFrame, k: int = 3) -> DataFrame:
     """State unemployment cut into equal-count tiles per year, ties by area."""
     return quantile_tile(panel, "covariate_percent", ["period"], ["area"], k=k).select(
