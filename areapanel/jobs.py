@@ -423,6 +423,16 @@ def county_rate_terciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.county_rate_terciles(_current(spark, data_dir, DEFAULT_WINDOW, county.EVENT_INTENT))
 
 
+def county_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county, the slope of the suicide rate over the window, in terciles within its state."""
+    return trends.county_rate_trend(_current(spark, data_dir, DEFAULT_WINDOW, county.EVENT_INTENT))
+
+
+def state_intent_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state code and year, each injury intent's share of the county-reported deaths."""
+    return trends.intent_mix(_current(spark, data_dir))
+
+
 def county_vs_state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's suicide rate relative to its state's."""
     t = Tables(spark, data_dir)

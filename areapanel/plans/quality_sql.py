@@ -269,3 +269,34 @@ SELECT area, count(rate_percent) AS years,
        regr_slope(rate_percent, CAST(period AS DOUBLE)) AS slope_percent_per_year,
        avg(rate_percent) AS mean_rate_percent
 FROM ({_STATE_LEVELS}) l GROUP BY area"""
+
+COUNTY_RATE_TREND_SQL = f"""
+SELECT area, area_code, state_abbr, years, slope_percent_per_year, mean_rate_percent,
+       CAST(ntile(3) OVER (PARTITION BY state_abbr ORDER BY slope_percent_per_year ASC NULLS FIRST,
+                           area_code ASC NULLS FIRST) AS INTEGER) AS tile
+FROM (
+  SELECT area_code, nullif(latest.area, '') AS area, nullif(latest.state_abbr, '') AS state_abbr, years,
+         CASE WHEN isnan(slope_percent_per_year) THEN NULL ELSE slope_percent_per_year END AS slope_percent_per_year,
+         mean_rate_percent
+  FROM (
+    SELECT area_code,
+           max({{'period': period, 'area': coalesce(area, ''), 'state_abbr': coalesce(state_abbr, '')}}) AS latest,
+           count(rate_percent) AS years,
+           regr_slope(rate_percent, CAST(period AS DOUBLE)) AS slope_percent_per_year,
+           avg(rate_percent) AS mean_rate_percent
+    FROM (
+      SELECT *, 100 * (CAST(events AS DOUBLE) / NULLIF(CAST(population AS DOUBLE), 0)) AS rate_percent
+      FROM ({COUNTY_CURRENT_COUNTS_SQL}) c WHERE intent = 'Suicide' AND period BETWEEN 2007 AND 2011
+    ) r GROUP BY area_code
+  ) g
+) t"""
+
+STATE_INTENT_MIX_SQL = f"""
+SELECT state_code, period, intent, counties, reported_counties, events,
+       100 * (CAST(events AS DOUBLE) / NULLIF(CAST(sum(events) OVER (PARTITION BY state_code, period) AS DOUBLE), 0))
+         AS share_percent
+FROM (
+  SELECT state_code, period, intent, count(*) AS counties, count(events) AS reported_counties,
+         CAST(sum(events) AS BIGINT) AS events
+  FROM ({COUNTY_CURRENT_COUNTS_SQL}) c GROUP BY state_code, period, intent
+) g"""

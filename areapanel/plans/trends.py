@@ -3,7 +3,7 @@ and comparisons between geographies."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areapanel.functions import parse_whole, percent_change, rescale_area_code, title_case
@@ -71,6 +71,60 @@ def rate_trend(level_rows: DataFrame, key: str = "area", window: StudyWindow = D
     )
 
 
+def county_rate_trend(current: DataFrame, window: StudyWindow = DEFAULT_WINDOW, k: int = 3,
+                      strategy: str = "auto") -> DataFrame:
+    """Least-squares slope of each county's suicide rate, in tiles within its state.
+
+    One aggregate per county code with map-side partial aggregation; the
+    name and state come from the county's latest year in the window (the
+    greatest name when a year has several). Counties are then cut into
+    equal-count tiles of slope within their state, ties by code, NULL slopes
+    (rates that do not span two years) first. ``strategy`` picks the tile
+    strategy, so a state holding a large share of the counties is ranked by
+    many tasks.
+    """
+    rates = county.event_rates(current, window)
+    latest = F.max(F.struct(
+        F.col("period"), F.coalesce(F.col("area"), F.lit("")).alias("area"),
+        F.coalesce(F.col("state_abbr"), F.lit("")).alias("state_abbr"),
+    ))
+    per_county = rates.groupBy("area_code").agg(
+        latest.alias("_latest"),
+        F.count("rate_percent").alias("years"),
+        F.regr_slope(F.col("rate_percent"), F.col("period").cast("double")).alias("slope_percent_per_year"),
+        F.avg("rate_percent").alias("mean_rate_percent"),
+    ).select(
+        F.nullif(F.col("_latest.area"), F.lit("")).alias("area"), "area_code",
+        F.nullif(F.col("_latest.state_abbr"), F.lit("")).alias("state_abbr"),
+        "years", "slope_percent_per_year", "mean_rate_percent",
+    )
+    tiled = quantile_tile(per_county, "slope_percent_per_year", ["state_abbr"], ["area_code"], k=k,
+                          strategy=strategy)
+    return tiled.select("area", "area_code", "state_abbr", "years", "slope_percent_per_year",
+                        "mean_rate_percent", "tile")
+
+
+def intent_mix(current: DataFrame) -> DataFrame:
+    """Each injury intent's share of a state's county-reported deaths per year.
+
+    County rows are summed per state code, year and intent (map-side
+    partial aggregation), so the share window only sees a few rows per
+    state and year. ``counties`` counts the county rows, ``reported_counties``
+    those with a count; suppressed counts are left out of both sums, and the
+    share is NULL when no county of the state reported that year.
+    """
+    per_intent = current.groupBy("state_code", "period", "intent").agg(
+        F.count(F.lit(1)).alias("counties"),
+        F.count("events").alias("reported_counties"),
+        F.sum("events").alias("events"),
+    )
+    total = F.sum("events").over(Window.partitionBy("state_code", "period"))
+    return per_intent.select(
+        "state_code", "period", "intent", "counties", "reported_counties", "events",
+        (F.lit(100.0) * F.try_divide(F.col("events").cast("double"), total.cast("double"))).alias("share_percent"),
+    )
+
+
 def unemployment_terciles(panel: DataFrame, k: int = 3) -> DataFrame:
     """State unemployment cut into equal-count tiles per year, ties by area."""
     return quantile_tile(panel, "covariate_percent", ["period"], ["area"], k=k).select(

@@ -85,3 +85,39 @@ def test_code_repair(spark):
     got = sorted(tuple(r) for r in quality.code_repair(df, boundaries).collect())
     assert got == [("123456789012", None, 1, False), ("41000001", "00041000001", 2, True),
                    ("4100A001", None, 1, False)]
+
+
+def test_intent_mix_leaves_suppressed_counts_out(spark):
+    df = extract(spark, [
+        dict(deaths="10"),
+        dict(county_code="00041000002", county="Elm County, OR", deaths="Suppressed"),
+        dict(injury_intent="Homicide", deaths="30"),
+        dict(state_code="00006", county_code="00006000001", county="Fir County, WM", deaths="Suppressed"),
+    ])
+    mix = trends.intent_mix(county.current_counts(county.extract_rows(df)))
+    got = sorted(tuple(r) for r in mix.collect())
+    assert got == [
+        ("00006", 2007, "Suicide", 1, 0, None, None),
+        ("00041", 2007, "Homicide", 1, 1, 30, pytest.approx(75.0)),
+        ("00041", 2007, "Suicide", 2, 1, 10, pytest.approx(25.0)),
+    ]
+
+
+@pytest.mark.parametrize("strategy", ["window", "sharded"])
+def test_county_rate_trend_slopes_and_tiles(spark, strategy):
+    df = extract(spark, [
+        dict(county="Ashe County, OR", deaths="500"),
+        dict(year=2009, deaths="1500"),
+        dict(county_code="00041000002", county="Elm County, OR", deaths="700"),
+        dict(county_code="00041000003", county="Fir County, OR", year=2008, deaths="1000"),
+        dict(county_code="00041000003", county="Fir County, OR", year=2008, deaths="1000"),
+        dict(county_code="00041000003", county="Fir County, OR", year=2010, deaths="1000"),
+        dict(county_code="00041000004", county="Oak County, OR", year=2012, deaths="100"),
+    ])
+    trend = trends.county_rate_trend(county.current_counts(county.extract_rows(df)), strategy=strategy)
+    got = sorted((r.area_code, r.area, r.years, r.slope_percent_per_year, r.tile) for r in trend.collect())
+    assert got == [
+        ("00041000001", "Ash County", 2, pytest.approx(1.0), 3),
+        ("00041000002", "Elm County", 1, None, 1),
+        ("00041000003", "Fir County", 2, pytest.approx(0.0), 2),
+    ]
