@@ -11,6 +11,7 @@ outputs of one uninterrupted run.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from areapanel.operators import change_layer_names, level_layer_names
 from areapanel.plans import county, layers, quality, state
 from areapanel.plans.window import DEFAULT_WINDOW, StudyWindow
+from areapanel.session import shared_dir
 from areapanel.sources import read_table_back, replace_partitions, write_table
 
 REPORT_SCHEMA = T.StructType(
@@ -74,38 +76,53 @@ def run_full_study(spark: SparkSession, tables, out_dir: str,
     """
     p = StudyPaths(out_dir)
 
-    # Quarantine of rows that cannot serve as counts.
-    write_table(state.event_rejects(tables.cause_deaths, window), p.quarantine_state_deaths)
-    write_table(quality.extract_rejects(tables.county_deaths), p.quarantine_county_extracts)
-    write_table(county.excluded_row_counts(tables.county_deaths), p.county_excluded_rows)
+    def side_outputs() -> None:
+        # Quarantines of rows that cannot serve as counts, and the layer catalogs.
+        write_table(state.event_rejects(tables.cause_deaths, window), p.quarantine_state_deaths)
+        write_table(quality.extract_rejects(tables.county_deaths), p.quarantine_county_extracts)
+        write_table(county.excluded_row_counts(tables.county_deaths), p.county_excluded_rows)
+        write_table(layers.layer_catalog(spark, tables.geometry_columns, "state_boundaries",
+                                         layers.STATE_PREFIX, window), p.state_geometry_columns)
+        write_table(layers.layer_catalog(spark, tables.geometry_columns, "county_boundaries",
+                                         layers.COUNTY_PREFIX, window), p.county_geometry_columns)
+
+    def state_study() -> dict[str, DataFrame]:
+        s_levels = store(spark, state.state_study(tables.cause_deaths, tables.state_population,
+                                                   tables.state_unemployment, window=window),
+                          p.state_levels, ["period"])
+        s_changes = store(spark, state.changes(s_levels), p.state_changes, ["period_from"])
+        return {
+            "state_level_layers": store(spark, layers.state_level_layers(s_levels, tables.state_boundaries),
+                                        p.state_level_layers, ["layer"]),
+            "state_change_layers": store(spark, layers.state_change_layers(s_changes, tables.state_boundaries),
+                                         p.state_change_layers, ["layer"]),
+        }
+
+    def county_study() -> dict[str, DataFrame]:
+        current = store(spark, county.current_counts(county.extract_rows(tables.county_deaths)),
+                         p.county_current_counts, ["period"])
+        c_levels = store(spark, county.levels(current, county.unemployment_panel(tables.county_unemployment,
+                                                                                   window), window=window),
+                          p.county_levels, ["period"])
+        c_changes = store(spark, county.changes(c_levels), p.county_changes, ["period_from"])
+        return {
+            "county_level_layers": store(spark, layers.county_level_layers(c_levels, tables.county_boundaries),
+                                         p.county_level_layers, ["layer"]),
+            "county_change_layers": store(spark, layers.county_change_layers(c_changes, tables.county_boundaries),
+                                          p.county_change_layers, ["layer"]),
+        }
+
+    # The three branches share no outputs, so they run as concurrent Spark
+    # jobs: the small state and side jobs fill executors the county jobs
+    # leave idle. The checkpoint folder is resolved first, once.
+    shared_dir(spark)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        side = pool.submit(side_outputs)
+        state_layers = pool.submit(state_study)
+        county_layers = pool.submit(county_study)
+        stored = {**state_layers.result(), **county_layers.result()}
+        side.result()
 
-    # State study.
-    s_levels = store(spark, state.state_study(tables.cause_deaths, tables.state_population,
-                                               tables.state_unemployment, window=window),
-                      p.state_levels, ["period"])
-    s_changes = store(spark, state.changes(s_levels), p.state_changes, ["period_from"])
-
-    # County study.
-    current = store(spark, county.current_counts(county.extract_rows(tables.county_deaths)),
-                     p.county_current_counts, ["period"])
-    c_levels = store(spark, county.levels(current, county.unemployment_panel(tables.county_unemployment, window),
-                                           window=window),
-                      p.county_levels, ["period"])
-    c_changes = store(spark, county.changes(c_levels), p.county_changes, ["period_from"])
-
-    # Map layers, one dataset per family, partitioned by layer name.
-    families = {
-        "state_level_layers": layers.state_level_layers(s_levels, tables.state_boundaries),
-        "state_change_layers": layers.state_change_layers(s_changes, tables.state_boundaries),
-        "county_level_layers": layers.county_level_layers(c_levels, tables.county_boundaries),
-        "county_change_layers": layers.county_change_layers(c_changes, tables.county_boundaries),
-    }
-    stored = {name: store(spark, df, getattr(p, name), ["layer"]) for name, df in families.items()}
-
-    write_table(layers.layer_catalog(spark, tables.geometry_columns, "state_boundaries",
-                                     layers.STATE_PREFIX, window), p.state_geometry_columns)
-    write_table(layers.layer_catalog(spark, tables.geometry_columns, "county_boundaries",
-                                     layers.COUNTY_PREFIX, window), p.county_geometry_columns)
     write_table(layers.styled_union(*stored.values()), p.styled_layers, ["layer"])
 
     counts = None
