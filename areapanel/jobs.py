@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from areapanel.operators import select_geo_layers
 from areapanel.plans import county, layers, quality, state, study, trends
 from areapanel.plans.window import DEFAULT_WINDOW, StudyWindow
-from areapanel.session import scratch_dir
+from areapanel.session import cut_lineage, scratch_dir
 from areapanel.sources import Tables, table_path, write_table
 from areapanel.streaming import feed
 
@@ -284,9 +284,11 @@ def county_boundary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_layers(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    # Each level panel feeds both its level and its change layers, so it is
+    # materialised once in the shared folder instead of planned twice.
     t = Tables(spark, data_dir)
-    s_levels = _state_levels(spark, data_dir)
-    c_levels = _county_levels(spark, data_dir)
+    s_levels = cut_lineage(_state_levels(spark, data_dir))
+    c_levels = cut_lineage(_county_levels(spark, data_dir))
     return [
         layers.state_level_layers(s_levels, t.state_boundaries),
         layers.state_change_layers(state.changes(s_levels), t.state_boundaries),
