@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapanel.llm import language, packing, sharding
+from areapanel.llm import language, packing, quality, sharding, sketch
 
 SHARDS = 24
 
@@ -39,3 +39,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     numbered = sharding.number_slots(rows, "shard", ["doc_id"])
     return numbered.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text measures of every document, whether it fails the base limits, and whether the weighed votes keep it."""
+    judged = quality.judge(_documents(spark, data_dir).select("doc_id", "text"), keep=["doc_id"])
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "good_probability"
+    )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited version, with their likeness."""
+    return sketch.fingerprint_edits(_documents(spark, data_dir))
