@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapanel.llm import language, packing, quality, sharding, sketch
+from areapanel.llm import language, packing, quality, sharding, simhash, sketch
 
 SHARDS = 24
 
@@ -52,3 +52,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited version, with their likeness."""
     return sketch.fingerprint_edits(_documents(spark, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    grouped = simhash.group_near_duplicates(_documents(spark, data_dir))
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
