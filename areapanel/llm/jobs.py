@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapanel.llm import language, packing, quality, sharding, simhash, sketch
+from areapanel.llm import bpe, language, packing, quality, sharding, simhash, sketch
 
 SHARDS = 24
 
@@ -58,3 +60,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     grouped = simhash.group_near_duplicates(_documents(spark, data_dir))
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to.
+
+    ``vocabulary`` is the path of a tokenizer file, by default the word-level
+    one in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir), definition, keep=["doc_id"]), definition)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
