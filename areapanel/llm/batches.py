@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from areapanel.session import shared_dir
 
 SLICE_BYTES = 1 << 22
+GROUP_ROWS = 1 << 16
 
 
 def sliced(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -32,6 +33,22 @@ def sliced(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
             start = stop
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], column: str, rows: int = GROUP_ROWS) -> Iterator[pa.Table]:
+    """Join batches sorted by ``column`` into tables of about ``rows`` rows that hold every row of their groups."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if held and sum(b.num_rows for b in held) >= rows:
+            last = held[-1].column(column)[-1].as_py()
+            same = int(np.searchsorted(batch.column(column).to_numpy(), last, "right"))
+            if same < batch.num_rows:
+                yield pa.Table.from_batches([*held, batch.slice(0, same)])
+                held, batch = [], batch.slice(same)
+        if batch.num_rows:
+            held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return it read from there.
 

@@ -31,7 +31,7 @@ WORD_END = "\n"  # stands for the vocabulary's end-of-word suffix; no byte is wr
 CACHED_WORDS = 400_000
 DECODED_ROWS = 512
 #: Unicode white space, which differs from Python's ``\s`` in the separators U+001C to U+001F.
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def byte_characters() -> list[str]:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapanel.llm import bpe, language, packing, quality, sharding, simhash, sketch
+from areapanel.llm import bpe, language, packing, parsing, paths, quality, sharding, simhash, sketch
 
 SHARDS = 24
 
@@ -77,3 +77,25 @@ def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts and digest of every document after passages that an earlier document has are removed."""
+    rest = paths.drop_repeated_passages(_documents(spark, data_dir), keep=["doc_id"])
+    return rest.select(
+        "doc_id", F.col("size").alias("n_words"), _total_length("removed").alias("n_removed"),
+        F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"),
+    )
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte counts and digest of every document after strings that occur earlier in the corpus are removed."""
+    rest = parsing.drop_repeated_strings(_documents(spark, data_dir), keep=["doc_id"])
+    return rest.select(
+        "doc_id", F.col("size").alias("n_bytes"), _total_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _total_length(stretches: str) -> Column:
+    return F.aggregate(stretches, F.lit(0).cast("long"), lambda total, s: total + s["length"])

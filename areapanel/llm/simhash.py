@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areapanel.llm.batches import sliced, stored
+from areapanel.llm.batches import sliced, stored, whole_groups
 from areapanel.llm.components import components
 
 SHINGLE_WORDS = 3
@@ -28,7 +28,6 @@ DISTANCE = 3
 SEED = 42
 FAN_OUT = 8
 FRONTIER = 1 << 20
-GROUP_ROWS = 1 << 16
 
 
 def simhash(texts: list[str], shingle: int = SHINGLE_WORDS) -> np.ndarray:
@@ -133,22 +132,6 @@ def linked(codes: np.ndarray, group: np.ndarray, distance: int = DISTANCE) -> np
     return label
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Join sorted batches into tables that hold every row of their groups."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if held and sum(b.num_rows for b in held) >= GROUP_ROWS:
-            group = batch.column("band").to_numpy()
-            last = held[-1].column("band")[-1].as_py()
-            same = int(np.searchsorted(group, last, "right"))
-            if same < len(group):
-                yield pa.Table.from_batches([*held, batch.slice(0, same)])
-                held, batch = [], batch.slice(same)
-        held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def near_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """Links that connect all fingerprints within ``distance`` bits, directly or through others.
 
@@ -163,7 +146,7 @@ def near_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     bands = prints.select(code.alias("code"), F.explode(F.array(*(F.xxhash64(F.lit(b), block(b)) for b in range(blocks)))).alias("band"))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
+        for table in whole_groups(batches, "band"):
             codes, group = (table.column(c).to_numpy().view(np.uint64) for c in ("code", "band"))
             order = np.lexsort((gray_rank(codes), group))
             codes, group = codes[order], np.unique(group[order], return_inverse=True)[1]
