@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapanel.llm import bpe, language, packing, parsing, paths, quality, sharding, simhash, sketch
+from areapanel.llm import bpe, language, packing, pages, parsing, paths, quality, sharding, simhash, sketch
+from areapanel.llm.batches import stored
 
 SHARDS = 24
 
@@ -70,7 +71,9 @@ def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None
     """
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
-    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir), definition, keep=["doc_id"]), definition)
+    # Storing the ids keeps the two steps in separate stages, so a task never holds two vocabularies.
+    encoded = stored(bpe.encode(_documents(spark, data_dir), definition, keep=["doc_id"]), "tokens")
+    decoded = bpe.decode(encoded, definition)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -99,3 +102,9 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
 
 def _total_length(stretches: str) -> Column:
     return F.aggregate(stretches, F.lit(0).cast("long"), lambda total, s: total + s["length"])
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    found = pages.extract_text(spark.read.parquet(f"{data_dir}/pages.parquet"), keep=["page_id", "url"])
+    return found.withColumn("n_chars", F.length("text").cast("long")).select("page_id", "url", "text", "n_chars")
