@@ -42,6 +42,8 @@ ASIDE_NAMES = frozenset(
     "cookie cookies consent disclaimer footer hidden login masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo promoted related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements that come in runs, such as paragraphs and table rows; with the text around them, a run is one slot of the page.
+REPEATED = frozenset("text blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre tr".split())
 MIN_PAGES = 5
 CONSTANT_SHARE = 0.9
 
@@ -120,12 +122,25 @@ def texts(node: Node) -> Iterator[Node]:
 
 
 def outline(node: Node) -> Iterator[tuple[int, str, int]]:
-    """Depth, label and key of each node in page order, without what is left out anyway."""
+    """Depth, label and key of each node in page order, without what is left out anyway.
+
+    Neighbouring repeated elements become one ``slot`` that holds their texts.
+    """
     waiting = [(0, node)]
     while waiting:
         depth, node = waiting.pop()
         yield depth, node.label, node.key
-        waiting.extend((depth + 1, c) for c in reversed(node.children) if not c.aside)
+        below: list[Node] = []
+        for child in node.children:
+            if child.aside:
+                continue
+            if child.label in REPEATED and node.label != "slot":
+                if not below or below[-1].label != "slot":
+                    below.append(Node("slot"))
+                below[-1].children.extend(t for t in texts(child) if not t.aside)
+            else:
+                below.append(child)
+        waiting.extend((depth + 1, c) for c in reversed(below))
 
 
 def from_outline(depths: list[int], labels: list[str], keys: list[int]) -> Node:
@@ -144,8 +159,9 @@ def match(left: Node, right: Node) -> tuple[int, list[int]]:
     """Simple tree matching: size of the largest common top-down tree that keeps the order, and the keys of equal texts in it."""
     if left.label != right.label:
         return 0, []
-    if left.label == "text":
-        return (2, [left.key]) if left.key == right.key else (1, [])
+    if left.label == "slot":
+        equal = {c.key for c in left.children} & {c.key for c in right.children}
+        return 1 + len(equal), list(equal)
     above: list[tuple[int, list[int]]] = [(0, [])] * (len(right.children) + 1)
     for a in left.children:
         row = [(0, [])]
@@ -163,8 +179,9 @@ def templates(pages: DataFrame) -> DataFrame:
     """Keys of the constant text blocks of each host, from ``host`` and ``html`` of all its pages.
 
     A block is constant if at least ``CONSTANT_SHARE`` of the pages have it at
-    the place that matches the reference page's. Copies of the reference, seen
-    by its longest run of own text, would make everything constant and don't count.
+    the place that matches the reference page's, the host's shortest. Pages that
+    have most of its texts may be copies, which would make everything constant,
+    and don't count.
     """
 
     def outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +193,7 @@ def templates(pages: DataFrame) -> DataFrame:
     shape = "depths array<int>, labels array<string>, keys array<long>"
     trees = stored(pages.select("host", "html").mapInArrow(outlines, f"host string, {shape}"), "outlines")
     tree = F.struct("depths", "labels", "keys")
-    references = trees.groupBy("host").agg(F.min_by(tree, F.xxhash64("keys")).alias("reference"))
+    references = trees.groupBy("host").agg(F.min_by(tree, F.struct(F.size("keys"), F.xxhash64("keys"))).alias("reference"))
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
