@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from areapanel.session import shared_dir
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 GROUP_ROWS = 1 << 16
 
 

@@ -48,11 +48,14 @@ def simhash(texts: list[str], shingle: int = SHINGLE_WORDS) -> np.ndarray:
     sizes = np.array(sizes, np.int64)
     prints = np.zeros(len(texts), np.uint64)
     if hashes:
-        bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        codes = np.array(hashes, np.uint64)
         filled = sizes > 0
         starts = (np.cumsum(sizes) - sizes)[filled]
-        most = 2 * np.add.reduceat(bits, starts, axis=0, dtype=np.int64) > sizes[filled, None]
-        prints[filled] = np.packbits(most, axis=1, bitorder="little").view("<u8").ravel()
+        found = np.zeros(len(starts), np.uint64)
+        for bit in np.arange(64, dtype=np.uint64):  # one bit at a time, as all at once would take 64 times the memory
+            most = 2 * np.add.reduceat((codes >> bit) & np.uint64(1), starts) > sizes[filled].astype(np.uint64)
+            found |= most.astype(np.uint64) << bit
+        prints[filled] = found
     return prints
 
 
