@@ -152,7 +152,7 @@ def county_unemployment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _county_levels(spark: SparkSession, data_dir: str, intent: str | None = county.EVENT_INTENT,
-                   pooled: bool = False, strategy: str = "auto",
+                   pooled: bool = False, strategy: str = "sharded",
                    window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     t = Tables(spark, data_dir)
     current = _current(spark, data_dir, window, intent)
@@ -171,7 +171,7 @@ def county_levels_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     A year's ranking spans every state, so it uses the sharded exact tiles
     instead of one window task per year.
     """
-    return _county_levels(spark, data_dir, pooled=True, strategy="sharded")
+    return _county_levels(spark, data_dir, pooled=True)
 
 
 def approx_county_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +181,7 @@ def approx_county_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     (approximate) cut points; the positions counted inside each shard make
     the tiles exact, well within the allowed misplacement.
     """
-    return _county_levels(spark, data_dir, strategy="sharded")
+    return _county_levels(spark, data_dir)
 
 
 def county_intent_levels(spark: SparkSession, data_dir: str) -> DataFrame:

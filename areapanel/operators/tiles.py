@@ -3,15 +3,15 @@
 A ranking sorts the rows of a group ascending by a measure, NULLs first,
 with tie-break columns making the order total, and cuts it into ``k``
 consecutive tiles whose sizes differ by at most one, the larger tiles first
-(the ``ntile`` rule). Two strategies give identical results:
+(the ``ntile`` rule). Two strategies give identical results; the caller picks
+one by what bounds its groups, never by how many rows there are:
 
 ``window``
     ``ntile(k)`` over a window partitioned by the group. One task holds a
-    whole group, which suits groups bounded by geography (the states of a
-    year, the counties of a state).
+    whole group, which suits groups of fixed size (the states of a year).
 
 ``sharded``
-    For groups too large for one task. The rows are range-partitioned on
+    For groups that grow with the data (the counties of a state). The rows are range-partitioned on
     (group, measure, tie-breaks), so a large group, a run of tied values or
     a block of NULLs is spread over many tasks by Spark's sampled range
     bounds. Each row's global position comes from
@@ -19,11 +19,6 @@ consecutive tiles whose sizes differ by at most one, the larger tiles first
     data is checkpointed so positions are stable, and a small table of
     per-partition counts (at most partitions + groups rows) turns positions
     into exact ranks within the group.
-
-``auto``
-    Materialises the input once, measures its largest group with a small
-    aggregate (one number reaches the driver) and uses ``window`` when that
-    group fits one task (``max_window_rows``), ``sharded`` otherwise.
 """
 
 from __future__ import annotations
@@ -36,10 +31,7 @@ from pyspark.sql import functions as F
 from areapanel.functions import class_label
 from areapanel.session import cut_lineage
 
-STRATEGIES = ("window", "sharded", "auto")
-
-# Largest group ranked by one window task under the ``auto`` strategy.
-MAX_WINDOW_ROWS = 2_000_000
+STRATEGIES = ("window", "sharded")
 
 
 def _sort_keys(value: str, tie_break: Sequence[str]) -> list[Column]:
@@ -75,9 +67,6 @@ def quantile_tile(
         return df.withColumn(name, F.ntile(k).over(w))
     if strategy == "sharded":
         return _sharded_tile(df, value, list(by), list(tie_break), k, name)
-    if strategy == "auto":
-        df, chosen = resolve_strategy(df, by, strategy)
-        return quantile_tile(df, value, by, tie_break, k, name, chosen)
     raise ValueError(f"strategy must be one of {STRATEGIES}")
 
 
@@ -112,25 +101,6 @@ def _sharded_tile(df: DataFrame, value: str, by: list[str], tie_break: list[str]
     return out.drop("_part", "_pos", "_s_part", *[f"_s_{c}" for c in by], "_first", "_offset", "_n")
 
 
-def largest_group(df: DataFrame, by: Sequence[str]) -> int:
-    """Row count of the largest ``by`` group (0 for no rows)."""
-    top = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()[0]
-    return int(top or 0)
-
-
-def resolve_strategy(df: DataFrame, by: Sequence[str], strategy: str,
-                     max_window_rows: int = MAX_WINDOW_ROWS) -> tuple[DataFrame, str]:
-    """Turn ``auto`` into ``window`` or ``sharded`` by measuring the largest group.
-
-    The input is materialised first, so the measurement and the ranking read
-    the same stored rows instead of running the input's plan twice.
-    """
-    if strategy != "auto":
-        return df, strategy
-    df = cut_lineage(df)
-    return df, ("window" if largest_group(df, by) <= max_window_rows else "sharded")
-
-
 def bivariate_class(
     df: DataFrame,
     covariate: str,
@@ -141,14 +111,12 @@ def bivariate_class(
     name: str = "bimode",
     other_measure_breaks_ties: bool = False,
     strategy: str = "window",
-    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """Add ``name`` = '<covariate tile>.<rate tile>', each ranked within ``by``.
 
     Ties are broken by ``tie_break`` and, when ``other_measure_breaks_ties``,
     then by the other measure.
     """
-    df, strategy = resolve_strategy(df, by, strategy, max_window_rows)
     tb_cov = list(tie_break) + ([rate] if other_measure_breaks_ties else [])
     tb_rate = list(tie_break) + ([covariate] if other_measure_breaks_ties else [])
     out = quantile_tile(df, covariate, by, tb_cov, k, "_tile_u", strategy)

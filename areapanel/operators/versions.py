@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 def latest_versions(df: DataFrame, key: Sequence[str], order_col: str = "received_at") -> DataFrame:
     """Rows carrying the latest ``order_col`` of their key; exact repeats once.
 
-    Rows tied at the latest time are all kept. NULL key values form their own
+    Rows tied at the latest time are all kept. A NULL time counts as earlier
+    than any other, so it only stays while its key has no dated row. NULL key values form their own
     key, as in SQL grouping. The latest time per key comes from an aggregate
     with map-side partial aggregation, and is joined back on the key; a key
     holding a large share of all rows is split by adaptive skew-join handling
@@ -20,7 +21,7 @@ def latest_versions(df: DataFrame, key: Sequence[str], order_col: str = "receive
     distinct = df.dropDuplicates()
     latest = distinct.groupBy(*key).agg(F.max(order_col).alias("_latest"))
     latest = latest.select(*[F.col(c).alias(f"_k_{c}") for c in key], "_latest")
-    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in key] + [F.col(order_col) == F.col("_latest")]
+    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in key] + [F.col(order_col).eqNullSafe(F.col("_latest"))]
     return distinct.join(latest, cond, "inner").select(*df.columns)
 
 

@@ -150,15 +150,13 @@ def event_rates(current: DataFrame, window: StudyWindow = DEFAULT_WINDOW,
 
 def levels(current: DataFrame, covariate: DataFrame, window: StudyWindow = DEFAULT_WINDOW,
            intent: str | None = EVENT_INTENT, pooled: bool = False, k: int = 3,
-           strategy: str = "auto") -> DataFrame:
+           strategy: str = "sharded") -> DataFrame:
     """County rates joined to unemployment by (area, state_abbr, period), with class.
 
     Names match exactly, so a trailing space fails to match. Classes rank
     within each state and year, or within each year over all states when
-    ``pooled``; ties go by county code. The default ``auto`` strategy
-    measures the largest group and ranks it in one window task only when it
-    fits one; a state holding a large share of all counties is ranked by the
-    sharded strategy instead. With ``intent=None`` every intent is
+    ``pooled``; ties go by county code. Rankings are sharded, so a state
+    holding a large share of all counties is spread over many tasks. With ``intent=None`` every intent is
     its own study and the output starts with an ``intent`` column.
     """
     rates = event_rates(current, window, intent)
@@ -187,9 +185,15 @@ def _change_rows(level_rows: DataFrame, gap: int = 1, first_period: int | None =
     )
 
 
-def changes(level_rows: DataFrame, k: int = 3, strategy: str = "auto") -> DataFrame:
-    """Differences between each county's adjacent years, classed within state and pair."""
+def changes(level_rows: DataFrame, k: int = 3, strategy: str = "sharded", only: Column | None = None) -> DataFrame:
+    """Differences between each county's adjacent years, classed within state and pair.
+
+    ``only`` is a condition on state_abbr and period_from that keeps whole
+    groups; the others are left out before the ranking.
+    """
     diff = _change_rows(level_rows)
+    if only is not None:
+        diff = diff.where(only)
     classed = bivariate_class(diff, "covariate_percent_diff", "rate_percent_diff",
                               by=["state_abbr", "period_from"], tie_break=["area_code"], k=k,
                               strategy=strategy)
@@ -197,7 +201,7 @@ def changes(level_rows: DataFrame, k: int = 3, strategy: str = "auto") -> DataFr
 
 
 def window_change(level_rows: DataFrame, window: StudyWindow = DEFAULT_WINDOW, k: int = 3,
-                  strategy: str = "auto") -> DataFrame:
+                  strategy: str = "sharded") -> DataFrame:
     """Difference between the window's first and last year, classed within state.
 
     Intermediate years may be missing; only both end years are needed.

@@ -22,7 +22,7 @@ from areapanel.operators import change_layer_names, level_layer_names
 from areapanel.plans import county, layers, quality, state
 from areapanel.plans.window import DEFAULT_WINDOW, StudyWindow
 from areapanel.session import shared_dir
-from areapanel.sources import read_table_back, replace_partitions, write_table
+from areapanel.sources import overwrite_partitions, read_table_back, write_table
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -154,8 +154,8 @@ def rerun_state_period(spark: SparkSession, tables, out_dir: str, period: int,
     Classes rank within a year, so the year's level rows need only that
     year's source columns. The change rows of the pairs that include the
     year are rebuilt from the stored levels of the neighbouring years.
-    Only those partitions are overwritten; every other partition keeps its
-    stored files. Returns the stored level table after the rerun.
+    Only those partitions are overwritten, and emptied if the sources have no
+    rows left for them; every other partition keeps its stored files. Returns the stored level table after the rerun.
     """
     if not window.first <= period <= window.last:
         raise ValueError(f"{period} is outside the study window")
@@ -164,14 +164,14 @@ def rerun_state_period(spark: SparkSession, tables, out_dir: str, period: int,
     new_levels = state.state_study(tables.cause_deaths, tables.state_population, tables.state_unemployment,
                                    window=one_year)
     level_schema = new_levels.schema
-    replace_partitions(new_levels, p.state_levels, ["period"])
+    overwrite_partitions(new_levels, p.state_levels, ["period"], [(period,)])
 
     lo, hi = max(window.first, period - 1), min(window.last, period + 1)
     stored = read_table_back(spark, p.state_levels, state.LEVEL_COLUMNS, schema=level_schema).filter(
         F.col("period").between(lo, hi)
     )
     pairs = state.changes(stored).filter(F.col("period_from").between(lo, hi - 1))
-    replace_partitions(pairs, p.state_changes, ["period_from"])
+    overwrite_partitions(pairs, p.state_changes, ["period_from"], [(y,) for y in range(lo, hi)])
     return read_table_back(spark, p.state_levels, state.LEVEL_COLUMNS, schema=level_schema)
 
 

@@ -72,7 +72,7 @@ def rate_trend(level_rows: DataFrame, key: str = "area", window: StudyWindow = D
 
 
 def county_rate_trend(current: DataFrame, window: StudyWindow = DEFAULT_WINDOW, k: int = 3,
-                      strategy: str = "auto") -> DataFrame:
+                      strategy: str = "sharded") -> DataFrame:
     """Least-squares slope of each county's suicide rate, in tiles within its state.
 
     One aggregate per county code with map-side partial aggregation; the
@@ -139,10 +139,11 @@ def state_rate_terciles(rates: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def county_rate_terciles(current: DataFrame, window: StudyWindow = DEFAULT_WINDOW, k: int = 3) -> DataFrame:
+def county_rate_terciles(current: DataFrame, window: StudyWindow = DEFAULT_WINDOW, k: int = 3,
+                         strategy: str = "sharded") -> DataFrame:
     """County suicide rates cut into tiles per state and year, ties by code."""
     rates = county.event_rates(current, window)
-    return quantile_tile(rates, "rate_percent", ["state_abbr", "period"], ["area_code"], k=k).select(
+    return quantile_tile(rates, "rate_percent", ["state_abbr", "period"], ["area_code"], k=k, strategy=strategy).select(
         "area", "area_code", "state_abbr", "period", "rate_percent", "tile"
     )
 

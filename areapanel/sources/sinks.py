@@ -7,7 +7,14 @@ partitioned by layer name so a map client reads exactly one layer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from areapanel.session import cut_lineage
 
 
 def _balanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
@@ -45,6 +52,45 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def in_partitions(partitions: list[tuple], columns: list[str]) -> Column:
+    """Whether a row lies in one of the listed partitions of two columns.
+
+    Made of literal values, so a scan of a table partitioned by these columns
+    only opens the folders it needs.
+    """
+    by_first = defaultdict(set)
+    for first, second in partitions:
+        by_first[first].add(second)
+    one_of = lambda c, values: F.col(c).isin([v for v in values if v is not None]) | (
+        F.col(c).isNull() if None in values else F.lit(False)
+    )
+    parts = [one_of(columns[0], {first}) & one_of(columns[1], seconds) for first, seconds in by_first.items()]
+    return reduce(lambda a, b: a | b, parts, F.lit(False))
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], partitions: list[tuple]) -> None:
+    """Make ``df`` the whole content of the listed partitions; others keep their files.
+
+    A listed partition that has no rows in ``df`` becomes empty.
+    """
+    spark = df.sparkSession
+    df = cut_lineage(df)
+    replace_partitions(df, path, partition_by)
+    filled = {tuple(r) for r in df.select(*partition_by).distinct().collect()}
+    nothing = spark.createDataFrame([], T.StructType([f for f in df.schema if f.name not in partition_by]))
+    folder_name = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    for gone in set(partitions) - filled:
+        names = [folder_name(c, None if v is None else str(v)) for c, v in zip(partition_by, gone)]
+        folder = "/".join([path, *names])
+        if path_exists(spark, folder):
+            nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+
 def read_table_back(spark: SparkSession, path: str, columns: list[str] | None = None,
                     schema=None) -> DataFrame:
     """Read a written dataset, restoring the column order of ``columns``.

@@ -3,14 +3,18 @@
 import glob
 import os
 import random
+import re
 import shutil
 import tempfile
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from areapanel.operators import latest_versions
 from areapanel.plans import county
 from areapanel.plans.study import StudyPaths
-from areapanel.sources import Tables, read_table_back
+from areapanel.sources import SCHEMAS, Tables, read_table_back
 from areapanel.streaming import feed
 
 
@@ -68,3 +72,59 @@ def test_incremental_panels_equal_batch(spark, data_root):
     assert rows_of(got) == rows_of(levels.select(*county.LEVEL_COLUMNS))
     changes = read_table_back(spark, StudyPaths(out).county_changes, county.CHANGE_COLUMNS)
     assert rows_of(changes) == rows_of(county.changes(levels))
+
+
+def stored_panels(spark, out):
+    paths = StudyPaths(out)
+    return (
+        read_table_back(spark, paths.county_levels, county.LEVEL_COLUMNS, schema=county.LEVEL_SCHEMA),
+        read_table_back(spark, paths.county_changes, county.CHANGE_COLUMNS),
+    )
+
+
+def test_panels_follow_counties_that_change_state_or_name(spark):
+    """Made-up extracts: a revision moves one county to another state, which empties the old state's group."""
+    def extract(rows, day):
+        return [("s", "00001", f"{name}, {state}", code, year, "Suicide", str(deaths), "1000", "1", None, datetime(2012, 1, day), f"f{day}")
+                for name, state, code, year, deaths in rows]
+
+    batches = [
+        extract([("Ber County", "AA", "00000000001", y, 10 + y % 7) for y in (2007, 2008, 2009)]
+                + [(f"C{i} County", "BB", f"0000000001{i}", y, 20 + i * y % 9) for i in range(5) for y in (2007, 2008, 2009)], 1),
+        extract([("Ber County", "BB", "00000000001", 2008, 40)], 2),
+        extract([("New County", "BB", "00000000010", 2009, 11)], 3),
+    ]
+    names = {("Ber", "AA"), ("Ber", "BB"), ("New", "BB"), *((f"C{i}", "BB") for i in range(5))}
+    cells = [(f"{n} County", s, *["5.0"] * 15) for n, s in sorted(names)]
+    unemployment = spark.createDataFrame(cells, SCHEMAS["county_unemployment"])
+    out = tempfile.mkdtemp(prefix="areapanel-move-")
+    seen = []
+    for batch in batches:
+        seen += batch
+        feed.update_county_panels(spark, county.extract_rows(spark.createDataFrame(batch, SCHEMAS["county_deaths"])),
+                                  unemployment, StudyPaths(out))
+        current = county.current_counts(county.extract_rows(spark.createDataFrame(seen, SCHEMAS["county_deaths"])))
+        want = county.levels(current, county.unemployment_panel(unemployment))
+        levels, changes = stored_panels(spark, out)
+        assert rows_of(levels) == rows_of(want)
+        assert rows_of(changes) == rows_of(county.changes(want))
+    assert levels.where("state_abbr = 'AA' and period = 2008").count() == 0
+
+
+def test_merge_reads_only_touched_partitions(spark):
+    rows = [("s", "00001", f"C{i} County, AA", f"{i:011d}", 2000 + i % 9, "Suicide", "10", "1000", "1", None, None, "f") for i in range(90)]
+    typed = county.extract_rows(spark.createDataFrame(rows, SCHEMAS["county_deaths"]))
+    table = os.path.join(tempfile.mkdtemp(prefix="areapanel-parts-"), "current")
+    feed.upsert_current_counts(spark, typed, table, buckets=3)
+    assert feed.stored_buckets(spark, table) == 3
+    plan = feed.read_current_counts(spark, table, [(2001, 0)])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*period#\d+ = 2001", plan)
+    feed.upsert_current_counts(spark, typed, table)
+    assert feed.read_current_counts(spark, table).count() == 90
+    with pytest.raises(ValueError, match="3 buckets"):
+        feed.upsert_current_counts(spark, typed, table, buckets=5)
+
+
+def test_undated_rows_stay_until_a_dated_one_comes(spark):
+    df = spark.createDataFrame([("a", 1, None), ("a", 2, None), ("b", 1, None), ("b", 2, 5), ("b", 3, 4)], "k string, v int, received_at int")
+    assert rows_of(latest_versions(df, ["k"])) == [("a", 1, None), ("a", 2, None), ("b", 2, 5)]

@@ -93,16 +93,10 @@ def test_bivariate_strategies_agree(spark):
     assert w == s
 
 
-def test_auto_strategy_switches_on_group_size(spark):
-    from areapanel.operators.tiles import resolve_strategy
-
-    rows = make_rows(21, 300, 3, 0.2, 12)
-    df = spark.createDataFrame(rows, "g string, v double, id string")
-    _, small = resolve_strategy(df, ["g"], "auto", max_window_rows=10_000)
-    _, large = resolve_strategy(df, ["g"], "auto", max_window_rows=50)
-    assert (small, large) == ("window", "sharded")
-    want = brute_tiles(rows, 3)
-    for limit in (10_000, 50):
-        got = bivariate_class(df.withColumn("w", df.v), "v", "w", ["g"], ["id"], max_window_rows=limit,
-                              strategy="auto", name="c").collect()
-        assert {r.id: int(r.c.split(".")[0]) for r in got} == want
+def test_one_dominant_group_is_ranked_exactly(spark):
+    rows = [("big", i, float((i * 37) % 500)) for i in range(900)] + [("small", i, float(i)) for i in range(1000, 1004)]
+    df = spark.createDataFrame(rows, "g string, id long, v double")
+    got = {r.id: r.tile for r in quantile_tile(df, "v", ["g"], ["id"], k=3, strategy="sharded").collect()}
+    ranked = sorted(rows[:900], key=lambda r: (r[2], r[1]))
+    assert [got[r[1]] for r in ranked] == [1] * 300 + [2] * 300 + [3] * 300
+    assert [got[i] for i in range(1000, 1004)] == [1, 1, 2, 3]
