@@ -1,6 +1,6 @@
 """Command line: run the full study, or one named job, on a folder of raw tables.
 
-    python -m areapanel study DATA_DIR OUT_DIR [--first 2007 --last 2011]
+    python -m areapanel study DATA_DIR OUT_DIR [--first 2007 --last 2011] [--csv]
     python -m areapanel job NAME DATA_DIR OUT_DIR
 
 ``study`` writes every panel, layer, catalog and quarantine table under
@@ -27,17 +27,18 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("out_dir")
     s.add_argument("--first", type=int, default=2007)
     s.add_argument("--last", type=int, default=2011)
-    s.add_argument("--master", default="local[*]")
+    s.add_argument("--csv", action="store_true", help="read the statistics from CSV files")
+    s.add_argument("--master", default=None)
     j = sub.add_parser("job", help="run one job and store its result")
     j.add_argument("name")
     j.add_argument("data_dir")
     j.add_argument("out_dir")
-    j.add_argument("--master", default="local[*]")
+    j.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
     if args.command == "study":
-        report = run_full_study(spark, Tables(spark, args.data_dir), args.out_dir,
+        report = run_full_study(spark, Tables(spark, args.data_dir, args.csv), args.out_dir,
                                 StudyWindow(args.first, args.last))
         report.orderBy("geography", "kind", "period_from").show(100, truncate=False)
     else:

@@ -21,19 +21,23 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
 
 
+# White space of any kind around a cell, no-break spaces included.
+OUTER_SPACE = r"^[\s\x85\p{Z}]+|[\s\x85\p{Z}]+$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_decimal(c: Column | str) -> Column:
     """Trimmed cell as a double; NULL when null, empty or not a plain number."""
-    t = F.trim(_col(c))
+    t = F.regexp_replace(_col(c), OUTER_SPACE, "")
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def parse_whole(c: Column | str) -> Column:
     """Trimmed cell as a bigint; ``12.0`` is accepted, anything else is NULL."""
-    t = F.trim(_col(c))
+    t = F.regexp_replace(_col(c), OUTER_SPACE, "")
     return F.when(
         t.rlike(WHOLE_PATTERN),
         F.regexp_replace(t, r"\.0+$", "").try_cast("bigint"),

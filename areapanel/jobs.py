@@ -8,10 +8,14 @@ session's shared folder and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from areapanel.functions.shapes import box
 from areapanel.operators import select_geo_layers
-from areapanel.plans import county, layers, quality, state, study, trends
+from areapanel.plans import county, layers, quality, state, study, trends, year_tables
 from areapanel.plans.window import DEFAULT_WINDOW, StudyWindow
 from areapanel.session import cut_lineage, scratch_dir
 from areapanel.sources import Tables, table_path, write_table
@@ -151,6 +155,12 @@ def county_unemployment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return county.unemployment_panel(Tables(spark, data_dir).county_unemployment)
 
 
+def _matched_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the county levels without their classes."""
+    covariate = county.unemployment_panel(Tables(spark, data_dir).county_unemployment)
+    return county.matched_rates(_current(spark, data_dir, DEFAULT_WINDOW, county.EVENT_INTENT), covariate)
+
+
 def _county_levels(spark: SparkSession, data_dir: str, intent: str | None = county.EVENT_INTENT,
                    pooled: bool = False, strategy: str = "sharded",
                    window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -196,7 +206,7 @@ def county_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_window_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change per county between the window's first and last year."""
-    return county.window_change(_county_levels(spark, data_dir))
+    return county.window_change(_matched_rates(spark, data_dir))
 
 
 def county_levels_full_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,11 +221,32 @@ def county_changes_full_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_levels_year_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2007 county levels in the per-year layout with the year in column names."""
-    return county.year_columns_of_levels(_county_levels(spark, data_dir), DEFAULT_WINDOW.first)
+    first = DEFAULT_WINDOW.first  # classes rank within a year, so no other year is needed
+    return county.year_columns_of_levels(_county_levels(spark, data_dir, window=StudyWindow(first, first)), first)
+
+
+def county_class_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County classes that would change if suppressed counts were at their lowest or highest."""
+    t = Tables(spark, data_dir)
+    current = _current(spark, data_dir, DEFAULT_WINDOW, county.EVENT_INTENT, keep_raw=("deaths",))
+    return trends.class_sensitivity(current, county.unemployment_panel(t.county_unemployment))
+
+
+def county_class_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties whose published class has changed because of later extracts."""
+    t = Tables(spark, data_dir)
+    return trends.class_revisions(county.extract_rows(t.county_deaths), county.unemployment_panel(t.county_unemployment))
 
 
 # Map layers ----------------------------------------------------------------
 
+def state_maps_matched_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State maps on which a state stays even if its sources spell it in different cases."""
+    t = Tables(spark, data_dir)
+    levels = cut_lineage(state.state_study(t.cause_deaths, t.state_population, t.state_unemployment, match_names=True))
+    return _stored(spark, "state_maps_matched_names", layers.matched_state_maps(levels, t.state_boundaries), ["layer"])
+
+
 def _state_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.state_level_layers(_state_levels(spark, data_dir), Tables(spark, data_dir).state_boundaries)
 
@@ -283,17 +314,20 @@ def county_boundary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.boundary_scan(t.county_boundaries, t.geometry_columns)
 
 
-def _all_layers(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _all_layers(spark: SparkSession, data_dir: str, shape: Callable[[str], Column] = F.col) -> list[DataFrame]:
+    """Layers of both studies; ``shape`` says what they carry as ``geometry``."""
     # Each level panel feeds both its level and its change layers, so it is
     # materialised once in the shared folder instead of planned twice.
     t = Tables(spark, data_dir)
     s_levels = cut_lineage(_state_levels(spark, data_dir))
     c_levels = cut_lineage(_county_levels(spark, data_dir))
+    states = t.state_boundaries.withColumn("geometry", shape("geometry"))
+    counties = t.county_boundaries.withColumn("geometry", shape("geometry"))
     return [
-        layers.state_level_layers(s_levels, t.state_boundaries),
-        layers.state_change_layers(state.changes(s_levels), t.state_boundaries),
-        layers.county_level_layers(c_levels, t.county_boundaries),
-        layers.county_change_layers(county.changes(c_levels), t.county_boundaries),
+        layers.state_level_layers(s_levels, states),
+        layers.state_change_layers(state.changes(s_levels), states),
+        layers.county_level_layers(c_levels, counties),
+        layers.county_change_layers(county.changes(c_levels), counties),
     ]
 
 
@@ -306,6 +340,16 @@ def styled_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, "styled_layers", _styled(spark, data_dir), ["layer"])
 
 
+def layer_bounding_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box around each map layer, stored beside the layer catalogs.
+
+    Shapes are reduced to their boxes before they are joined to any layer.
+    """
+    catalogs = {"state_geometry_columns": _state_catalog(spark, data_dir), "county_geometry_columns": _county_catalog(spark, data_dir)}
+    boxes = layers.bounding_boxes(*_all_layers(spark, data_dir, box))
+    return _stored(spark, "layer_bounding_boxes", boxes, side=catalogs)
+
+
 def layer_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legend counts per layer and class."""
     return layers.class_counts(_styled(spark, data_dir))
@@ -391,7 +435,7 @@ def duplicate_panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window years missing from each state's and county's level series."""
-    return quality.panel_gaps(_state_levels(spark, data_dir), _county_levels(spark, data_dir))
+    return quality.panel_gaps(_state_levels(spark, data_dir), _matched_rates(spark, data_dir))
 
 
 def state_county_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -455,6 +499,26 @@ def full_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.run_full_study(spark, Tables(spark, data_dir), out)
 
 
+def study_levels_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Run both studies from the publishers' CSV files and return their level rows."""
+    return study.store_level_rows(spark, Tables(spark, csv_dir, csv=True), scratch_dir(spark, "study-from-csv"))
+
+
+def study_year_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both studies as one table per year or pair of years; return the data dictionary."""
+    t = Tables(spark, data_dir)
+    s_levels = cut_lineage(_state_levels(spark, data_dir))
+    c_levels = cut_lineage(_county_levels(spark, data_dir))
+    events, population = state.event_panel(t.cause_deaths), state.population_panel(t.state_population)
+    panels = {
+        "state_unemployment": state.unemployment_panel(t.state_unemployment), "state_population": population,
+        "state_suicides": events, "state_rates": state.suicide_rates(events, population),
+        "state_levels": s_levels, "state_changes": cut_lineage(state.changes(s_levels)),
+        "county_levels": c_levels, "county_changes": cut_lineage(county.changes(c_levels)),
+    }
+    return year_tables.publish(panels, scratch_dir(spark, "year-tables"))
+
+
 def study_period_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the state panels, rerun 2009 in place, and return the stored levels."""
     out = scratch_dir(spark, "period-rerun")

@@ -1,12 +1,10 @@
 """DataFrame operators shared by the studies."""
 
 from areapanel.operators.reshape import (
-    filter_period_range,
     keep_columns,
     period_suffixed_view,
     require_columns,
     unpivot_periods,
-    with_normalised_names,
 )
 from areapanel.operators.tiles import bivariate_class, quantile_tile, tile_of_rank
 from areapanel.operators.pairs import pair_periods
@@ -25,7 +23,6 @@ __all__ = [
     "attach_boundaries",
     "bivariate_class",
     "change_layer_names",
-    "filter_period_range",
     "inherit_catalog",
     "keep_columns",
     "latest_versions",
@@ -38,5 +35,4 @@ __all__ = [
     "select_geo_layers",
     "tile_of_rank",
     "unpivot_periods",
-    "with_normalised_names",
 ]

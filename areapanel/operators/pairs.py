@@ -35,8 +35,3 @@ def pair_periods(
         F.col(f"{period}_b") == F.col(f"{period}_a") + F.lit(gap)
     )
     return left.join(right, cond, "inner")
-
-
-def difference(later: str, earlier: str):
-    """Later minus earlier value; NULL when either is NULL."""
-    return F.col(later) - F.col(earlier)

@@ -47,24 +47,7 @@ def keep_columns(df: DataFrame, keep: Iterable[str]) -> DataFrame:
     return df.select([c for c in df.columns if c in keep])
 
 
-def filter_period_range(df: DataFrame, first: int, last: int, period: str = "period") -> DataFrame:
-    """Keep periods from ``first`` to ``last`` inclusive."""
-    return df.filter(F.col(period).between(first, last))
-
-
 def period_suffixed_view(df: DataFrame, renames: list[tuple[str, str]]) -> DataFrame:
     """Select and rename columns, for the per-period layouts with the year in names."""
     require_columns(df, [src for src, _ in renames])
     return df.select(*[F.col(src).alias(dst) for src, dst in renames])
-
-
-def with_normalised_names(df: DataFrame, raw: str, out: str, normalise: Callable[[Column], Column]) -> DataFrame:
-    """Add ``out`` = ``normalise(raw)``, computed once per distinct spelling.
-
-    Names repeat across many rows, so the distinct spellings are normalised
-    (a small table after map-side de-duplication) and joined back; adaptive
-    execution broadcasts that table when it is small.
-    """
-    names = df.select(F.col(raw).alias("_raw_name")).distinct().withColumn(out, normalise(F.col("_raw_name")))
-    joined = df.join(names, df[raw].eqNullSafe(names["_raw_name"]), "left")
-    return joined.drop("_raw_name")

@@ -148,6 +148,12 @@ def event_rates(current: DataFrame, window: StudyWindow = DEFAULT_WINDOW,
     return rows.withColumn("rate_percent", rate_percent("events", "population"))
 
 
+def matched_rates(current: DataFrame, covariate: DataFrame, window: StudyWindow = DEFAULT_WINDOW,
+                  intent: str | None = EVENT_INTENT) -> DataFrame:
+    """County rates joined to unemployment by (area, state_abbr, period), without classes."""
+    return event_rates(current, window, intent).join(covariate, ["area", "state_abbr", "period"], "inner")
+
+
 def levels(current: DataFrame, covariate: DataFrame, window: StudyWindow = DEFAULT_WINDOW,
            intent: str | None = EVENT_INTENT, pooled: bool = False, k: int = 3,
            strategy: str = "sharded") -> DataFrame:
@@ -159,8 +165,7 @@ def levels(current: DataFrame, covariate: DataFrame, window: StudyWindow = DEFAU
     holding a large share of all counties is spread over many tasks. With ``intent=None`` every intent is
     its own study and the output starts with an ``intent`` column.
     """
-    rates = event_rates(current, window, intent)
-    joined = rates.join(covariate, ["area", "state_abbr", "period"], "inner")
+    joined = matched_rates(current, covariate, window, intent)
     group = ([] if intent is not None else ["intent"]) + ([] if pooled else ["state_abbr"]) + ["period"]
     classed = bivariate_class(joined, "covariate_percent", "rate_percent", by=group,
                               tie_break=["area_code"], k=k, strategy=strategy)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapanel.functions import class_color, layer_name, pair_layer_name
+from areapanel.functions import class_color, layer_name, pair_layer_name, title_case
 from areapanel.operators import (
     attach_boundaries,
     change_layer_names,
@@ -54,6 +54,14 @@ def state_change_layers(change_rows: DataFrame, boundaries: DataFrame) -> DataFr
     ).select(*STATE_CHANGE_LAYER_COLUMNS)
 
 
+def matched_state_maps(level_rows: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Rows of all state map layers, with boundary names title-cased like the study's."""
+    named = boundaries.withColumn("state_name", title_case("state_name"))
+    parts = (state_level_layers(level_rows, named), state_change_layers(state.changes(level_rows), named))
+    columns = ["layer", "area", "area_code", "geometry", "bimode"]
+    return parts[0].select(*columns).union(parts[1].select(*columns)).withColumn("fill_color", class_color("bimode"))
+
+
 def county_level_layers(level_rows: DataFrame, boundaries: DataFrame) -> DataFrame:
     """County levels with polygons and census attributes, matched on the 11-character code."""
     joined = attach_boundaries(level_rows, boundaries, "area_code", "geoid20",
@@ -92,13 +100,26 @@ def styled(layers: DataFrame) -> DataFrame:
     )
 
 
-def styled_union(*layer_frames: DataFrame) -> DataFrame:
-    """Styled rows of several layer families together."""
+def union_layers(*layer_frames: DataFrame) -> DataFrame:
+    """Rows of several layer families together, with the columns that all have."""
     parts = [f.select("layer", "area", "geometry", "bimode") for f in layer_frames]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return styled(out)
+    return out
+
+
+def styled_union(*layer_frames: DataFrame) -> DataFrame:
+    """Styled rows of several layer families together."""
+    return styled(union_layers(*layer_frames))
+
+
+def bounding_boxes(*layer_frames: DataFrame) -> DataFrame:
+    """Box around each layer, from layers whose ``geometry`` is the box of each area's shape."""
+    sides = {"min_lon": F.min, "min_lat": F.min, "max_lon": F.max, "max_lat": F.max}
+    return select_geo_layers(union_layers(*layer_frames), "layer").groupBy("layer").agg(
+        *(side(f"geometry.{name}").alias(name) for name, side in sides.items())
+    )
 
 
 def class_counts(styled_rows: DataFrame) -> DataFrame:
@@ -111,14 +132,13 @@ def class_counts(styled_rows: DataFrame) -> DataFrame:
 def boundary_scan(boundaries: DataFrame, catalog: DataFrame, table: str = "county_boundaries") -> DataFrame:
     """Boundaries with the geometry type, SRID and format the catalog records for them.
 
-    Each boundary row is joined, on the table's name, to the catalog entries
-    of that table: NULLs when the catalog has none, one row per entry when it
-    has several. The catalog side is a handful of rows.
+    NULLs when the catalog has no entry for the table, and one row per entry
+    when it has several. The catalog describes tables, not areas, so a table's
+    few entries are read first and attached as values.
     """
-    b = boundaries.select("ogc_fid", "geoid20", "namelsad20", "geometry", F.lit(table).alias("_table"))
-    e = catalog.filter(F.col("f_table_name") == F.lit(table)).select(
-        F.col("f_table_name").alias("_entry"), "geometry_type", "srid", "geometry_format"
-    )
-    return b.join(e, b["_table"] == e["_entry"], "left").select(
-        "ogc_fid", "geoid20", "namelsad20", "geometry", "geometry_type", "srid", "geometry_format"
-    )
+    names = ["geometry_type", "srid", "geometry_format"]
+    found = catalog.filter(F.col("f_table_name") == F.lit(table)).select(*names)
+    kinds = [f.dataType for f in found.schema]
+    entries = [tuple(r) for r in found.collect()] or [(None,) * len(names)]
+    values = F.array(*(F.struct(*(F.lit(v).cast(t).alias(n) for v, t, n in zip(e, kinds, names))) for e in entries))
+    return boundaries.select("ogc_fid", "geoid20", "namelsad20", "geometry", F.inline(values))

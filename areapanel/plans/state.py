@@ -55,15 +55,17 @@ def unemployment_panel(unemployment: DataFrame, window: StudyWindow = DEFAULT_WI
     )
 
 
-def population_panel(population: DataFrame, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def population_panel(population: DataFrame, window: StudyWindow = DEFAULT_WINDOW,
+                     match_names: bool = False) -> DataFrame:
     """One population row per state row and window year, with the state code.
 
-    The name is kept exactly as published. ``area_code`` is ``state_fips``
+    The name is kept exactly as published, or title-cased like that of the
+    other sources with ``match_names``. ``area_code`` is ``state_fips``
     without its three trailing county digits.
     """
     out = unpivot_periods(
         population,
-        [F.col("state_name").alias("area"), rescale_area_code("state_fips").alias("area_code")],
+        [(title_case("state_name") if match_names else F.col("state_name")).alias("area"), rescale_area_code("state_fips").alias("area_code")],
         lambda y: f"pop_{y}",
         window.periods,
         "population",
@@ -191,9 +193,12 @@ def window_change(level_rows: DataFrame, window: StudyWindow = DEFAULT_WINDOW, k
 
 def state_study(cause_deaths: DataFrame, population: DataFrame, unemployment: DataFrame,
                 window: StudyWindow = DEFAULT_WINDOW, k: int = 3, cause: str | None = EVENT_CAUSE,
-                ) -> DataFrame:
-    """Level rows of the state study from the three raw state tables."""
-    rates = suicide_rates(event_panel(cause_deaths, window, cause), population_panel(population, window))
+                match_names: bool = False) -> DataFrame:
+    """Level rows of the state study from the three raw state tables.
+
+    With ``match_names``, letter case never keeps a state's sources apart.
+    """
+    rates = suicide_rates(event_panel(cause_deaths, window, cause), population_panel(population, window, match_names))
     return levels(rates, unemployment_panel(unemployment, window), k=k)
 
 

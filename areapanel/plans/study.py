@@ -147,6 +147,21 @@ def store_state_panels(spark: SparkSession, tables, out_dir: str,
     return p
 
 
+def store_level_rows(spark: SparkSession, tables, out_dir: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Store the level and change panels of both studies; return all level rows in one layout."""
+    p = store_state_panels(spark, tables, out_dir, window)
+    s_levels = read_table_back(spark, p.state_levels, state.LEVEL_COLUMNS)
+    current = county.current_counts(county.study_rows(county.extract_rows(tables.county_deaths), window))
+    c_levels = store(spark, county.levels(current, county.unemployment_panel(tables.county_unemployment, window), window=window),
+                     p.county_levels, ["period"])
+    write_table(county.changes(c_levels), p.county_changes, ["period_from"])
+    layout = lambda rows, geography: rows.select(
+        F.lit(geography).alias("geography"), "area", F.col("area_code").cast("string").alias("area_code"), "period",
+        "population", "events", "rate_percent", "covariate_percent", "bimode",
+    )
+    return layout(s_levels, "state").union(layout(c_levels, "county"))
+
+
 def rerun_state_period(spark: SparkSession, tables, out_dir: str, period: int,
                        window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Recompute one year of the stored state panels after its sources changed.

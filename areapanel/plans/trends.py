@@ -6,12 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areapanel.functions import parse_whole, percent_change, rescale_area_code, title_case
-from areapanel.operators import pair_periods, quantile_tile, with_normalised_names
+from areapanel.functions import class_label, parse_whole, percent_change, rate_percent, rescale_area_code, title_case
+from areapanel.operators import pair_periods, quantile_tile
 from areapanel.plans import county
 from areapanel.plans.window import DEFAULT_WINDOW, StudyWindow
 from areapanel.sources.tables import FIRST_POPULATION_YEAR, LAST_POPULATION_YEAR
 
+SUPPRESSED = "Suppressed"
+SUPPRESSED_COUNTS = (1, 9)  # publishers hide counts in this range
+
 
 def class_transitions(level_rows: DataFrame, key: str, group: tuple[str, ...] = (),
                       count_name: str = "areas") -> DataFrame:
@@ -152,11 +155,10 @@ def county_vs_state(current: DataFrame, state_rates: DataFrame,
                     window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each county's rate as a percentage of its state's rate in the same year.
 
-    The county rows carry the publisher's state spelling; each distinct
-    spelling is title-cased once and joined back.
+    The county rows carry the publisher's state spelling, which is title-cased.
     """
-    c = with_normalised_names(county.event_rates(current, window), "raw_state", "_state", title_case).select(
-        "area", "area_code", "period", "_state", F.col("rate_percent").alias("county_rate_percent"),
+    c = county.event_rates(current, window).select(
+        "area", "area_code", "period", title_case("raw_state").alias("_state"), F.col("rate_percent").alias("county_rate_percent"),
     )
     s = state_rates.select(F.col("area").alias("_s_area"), F.col("period").alias("_s_period"),
                            F.col("rate_percent").alias("state_rate_percent"))
@@ -188,3 +190,42 @@ def population_history(population: DataFrame, first: int = FIRST_POPULATION_YEAR
     )
     return long.select("area", "area_code", F.col("period").cast("int").alias("period"),
                        "population", "growth_percent")
+
+
+def class_sensitivity(current: DataFrame, covariate: DataFrame, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+    """County classes with suppressed counts left out and taken at both ends of what they can hide.
+
+    ``current`` carries the publisher's ``raw_deaths`` text.
+    """
+    hidden = F.coalesce(F.col("raw_deaths") == SUPPRESSED, F.lit(False))
+    rows = county.matched_rates(current, covariate, window).withColumn("suppressed", hidden)
+    group = ["state_abbr", "period"]
+    rows = quantile_tile(rows, "covariate_percent", group, ["area_code"], name="_covariate", strategy="sharded")
+    for name, count in (("bimode", None), ("bimode_low", SUPPRESSED_COUNTS[0]), ("bimode_high", SUPPRESSED_COUNTS[1])):
+        events = F.when(F.col("suppressed"), F.lit(count).cast("long")).otherwise(F.col("events"))
+        rows = quantile_tile(rows.withColumn("_rate", rate_percent(events, "population")), "_rate", group, ["area_code"],
+                             name="_tile", strategy="sharded").withColumn(name, class_label("_covariate", "_tile"))
+    return rows.select(
+        "area", "area_code", "state_abbr", "period", "suppressed", "bimode", "bimode_low", "bimode_high",
+        ((F.col("bimode") == F.col("bimode_low")) & (F.col("bimode") == F.col("bimode_high"))).alias("stable"),
+    )
+
+
+def class_revisions(rows: DataFrame, covariate: DataFrame, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Counties whose classes differ between their first publication and now.
+
+    A year is first published from the extract rows received before the end of
+    the year after it; rows without a time of receipt only count for now.
+    """
+    published = F.col("received_at") < F.make_date(F.col("period") + 2, F.lit(1), F.lit(1))
+
+    def classes(kept: DataFrame, name: str) -> DataFrame:
+        found = county.levels(county.current_counts(county.study_rows(kept, window)), covariate, window)
+        return found.where(F.col("area_code").isNotNull()).groupBy("area_code", "period").agg(
+            F.array_sort(F.collect_set("bimode")).alias(name)
+        )
+
+    both = classes(rows.where(published), "first_classes").join(classes(rows, "current_classes"), ["area_code", "period"], "full")
+    none = F.array().cast("array<string>")
+    listed = both.select("area_code", "period", *(F.coalesce(c, none).alias(c) for c in ("first_classes", "current_classes")))
+    return listed.where(F.col("first_classes") != F.col("current_classes"))

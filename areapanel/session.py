@@ -21,15 +21,21 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str = "local[*]", app: str = "areapanel", shuffle_partitions: int | None = None,
+def build_session(master: str | None = None, app: str = "areapanel", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the studies rely on."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """Create or reuse a session with the settings the studies rely on.
+
+    Without ``master`` the one given to ``spark-submit`` or the configuration holds.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -19,6 +19,7 @@ def read_csv(
     path: str,
     columns: list[str] | None = None,
     converters: Mapping[str, Callable[[Column], Column]] | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a headed CSV file with every cell as text, then convert columns.
 
@@ -26,8 +27,14 @@ def read_csv(
     with that string schema, so a missing column fails at the scan rather
     than turning into NULLs. ``converters`` maps a column name to the
     expression that parses it.
+
+    Quoted cells may hold line breaks. Files known to have none can be read
+    with ``multi_line=False``, which lets Spark split large files; a record
+    with too few or too many cells then fails.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    if not multi_line:
+        reader = reader.option("mode", "FAILFAST")
     if columns is not None:
         reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
         reader = reader.option("enforceSchema", False)

@@ -23,8 +23,12 @@ def _balanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
     The ``rebalance`` hint lets adaptive execution merge small shuffle
     partitions and split a skewed one, so each output partition gets a few
     well-sized files instead of one small file per task, and a partition
-    holding a large share of the rows is still written by many tasks.
+    holding a large share of the rows is still written by many tasks. Rows
+    with shapes are written where they are: their polygons are far larger than
+    a file per task and partition costs.
     """
+    if any(isinstance(f.dataType, T.BinaryType) for f in df.schema):
+        return df
     return df.hint("rebalance", *partition_by)
 
 

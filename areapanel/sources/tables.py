@@ -11,8 +11,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from areapanel.operators.reshape import keep_columns, require_columns
+from areapanel.sources.csv import read_csv
+
 FIRST_POPULATION_YEAR = 2000
 LAST_POPULATION_YEAR = 2019
 FIRST_UNEMPLOYMENT_YEAR = 2005
@@ -99,6 +103,8 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+STATISTICS = ("cause_deaths", "state_population", "state_unemployment", "county_deaths", "county_unemployment")
+
 BOUNDARY_COLUMNS = {
     "state_boundaries": [f.name for f in SCHEMAS["state_boundaries"].fields],
     "county_boundaries": [f.name for f in SCHEMAS["county_boundaries"].fields],
@@ -127,14 +133,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
+def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one raw table from a publisher's CSV files, ``<name>.csv`` in the data folder.
+
+    Columns may come in any order and others are ignored, but every declared
+    one must be there. An empty cell is NULL; a cell that does not fit its
+    declared type fails.
+    """
+    rows = read_csv(spark, os.path.join(data_dir, f"{name}.csv"))
+    fields = SCHEMAS[name].fields
+    require_columns(rows, [f.name for f in fields], f"{name}.csv")
+    rows = keep_columns(rows, [f.name for f in fields])
+    return rows.select(*(F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) for f in fields))
+
+
 class Tables:
-    """Lazy accessors for the raw tables of one data folder."""
+    """Lazy accessors for the raw tables of one data folder.
+
+    With ``csv``, the five statistics tables are read from the publishers' CSV
+    files; boundaries and their catalog hold binary shapes and stay Parquet.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, csv: bool = False):
         self.spark = spark
         self.data_dir = data_dir
+        self.csv = csv
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.data_dir, name)
-        raise AttributeError(name)
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        read = read_csv_table if self.csv and name in STATISTICS else read_table
+        return read(self.spark, self.data_dir, name)

@@ -74,3 +74,18 @@ def test_layer_export_round_trip(spark, data_root, tmp_dir):
     back = study.export_roundtrip(spark, layers, tmp_dir)
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in layers.schema]
     assert back.exceptAll(layers).count() == 0 and layers.exceptAll(back).count() == 0
+
+
+def test_rerun_clears_a_year_without_sources(spark, data_root, tmp_dir):
+    """With the rerun year's deaths gone, its levels and pairs become empty and other years keep their rows."""
+    t = tables(spark, data_root)
+    study.store_state_panels(spark, t, tmp_dir)
+    paths = study.StudyPaths(tmp_dir)
+    before = {r.period: r["count"] for r in spark.read.parquet(paths.state_levels).groupBy("period").count().collect()}
+    left = SimpleNamespace(cause_deaths=t.cause_deaths.where("year != 2009"), state_population=t.state_population,
+                           state_unemployment=t.state_unemployment)
+    levels = study.rerun_state_period(spark, left, tmp_dir, 2009)
+    after = {r.period: r["count"] for r in levels.groupBy("period").count().collect()}
+    assert before.pop(2009) > 0 and after == before
+    pairs = {r.period_from for r in spark.read.parquet(paths.state_changes).select("period_from").distinct().collect()}
+    assert pairs == {2007, 2010}
