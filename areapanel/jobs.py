@@ -479,6 +479,16 @@ def state_intent_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.intent_mix(_current(spark, data_dir))
 
 
+def unemployment_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly suicide rates go with unemployment, per year over the states and per state and year over its counties."""
+    columns = ["geography", "state_abbr", "period", "areas", "correlation", "rank_correlation", "slope"]
+    states = trends.association(_state_levels(spark, data_dir), ["period"]).withColumns(
+        {"geography": F.lit("state"), "state_abbr": F.lit(None).cast("string")}
+    )
+    counties = trends.association(_matched_rates(spark, data_dir), ["state_abbr", "period"]).withColumn("geography", F.lit("county"))
+    return states.select(*columns).union(counties.select(*columns))
+
+
 def county_vs_state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's suicide rate relative to its state's."""
     t = Tables(spark, data_dir)

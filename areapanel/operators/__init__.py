@@ -6,7 +6,7 @@ from areapanel.operators.reshape import (
     require_columns,
     unpivot_periods,
 )
-from areapanel.operators.tiles import bivariate_class, quantile_tile, tile_of_rank
+from areapanel.operators.tiles import bivariate_class, quantile_tile, tile_of_rank, with_rank
 from areapanel.operators.pairs import pair_periods
 from areapanel.operators.versions import apply_in_order, latest_versions
 from areapanel.operators.geo import (
@@ -35,4 +35,5 @@ __all__ = [
     "select_geo_layers",
     "tile_of_rank",
     "unpivot_periods",
+    "with_rank",
 ]

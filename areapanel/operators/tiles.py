@@ -72,6 +72,12 @@ def quantile_tile(
 
 def _sharded_tile(df: DataFrame, value: str, by: list[str], tie_break: list[str], k: int,
                   name: str) -> DataFrame:
+    ranked = with_rank(df, value, by, tie_break, "_rank", "_n")
+    return ranked.withColumn(name, tile_of_rank(F.col("_rank"), F.col("_n"), k)).drop("_rank", "_n")
+
+
+def with_rank(df: DataFrame, value: str, by: list[str], tie_break: list[str], name: str, size: str) -> DataFrame:
+    """Add each row's position (from 1) in the order of its ``by`` group, and the group's ``size``, by the sharded strategy."""
     spark = df.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in by] + _sort_keys(value, tie_break)
@@ -92,13 +98,13 @@ def _sharded_tile(df: DataFrame, value: str, by: list[str], tie_break: list[str]
         *[F.col(c).alias(f"_s_{c}") for c in by],
         "_first",
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_cnt").over(Window.partitionBy(*by)).alias("_n"),
+        F.sum("_cnt").over(Window.partitionBy(*by)).alias("_size"),
     )
     cond = [F.col("_part") == F.col("_s_part")] + [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in by]
     ranked = ordered.join(counts, cond, "inner")
     rank = F.col("_offset") + (F.col("_pos") - F.col("_first")) + F.lit(1)
-    out = ranked.withColumn(name, tile_of_rank(rank, F.col("_n"), k))
-    return out.drop("_part", "_pos", "_s_part", *[f"_s_{c}" for c in by], "_first", "_offset", "_n")
+    out = ranked.withColumns({name: rank, size: F.col("_size")})
+    return out.drop("_part", "_pos", "_s_part", *[f"_s_{c}" for c in by], "_first", "_offset", "_size")
 
 
 def bivariate_class(

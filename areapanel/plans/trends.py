@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areapanel.functions import class_label, parse_whole, percent_change, rate_percent, rescale_area_code, title_case
-from areapanel.operators import pair_periods, quantile_tile
+from areapanel.operators import pair_periods, quantile_tile, with_rank
 from areapanel.plans import county
 from areapanel.plans.window import DEFAULT_WINDOW, StudyWindow
 from areapanel.sources.tables import FIRST_POPULATION_YEAR, LAST_POPULATION_YEAR
@@ -229,3 +229,29 @@ def class_revisions(rows: DataFrame, covariate: DataFrame, window: StudyWindow =
     none = F.array().cast("array<string>")
     listed = both.select("area_code", "period", *(F.coalesce(c, none).alias(c) for c in ("first_classes", "current_classes")))
     return listed.where(F.col("first_classes") != F.col("current_classes"))
+
+
+def association(rows: DataFrame, by: list[str]) -> DataFrame:
+    """How strongly rate and covariate go together within each group.
+
+    Pearson's correlation of the two measures and of their ranks, where equal
+    values share their average rank, and the least-squares slope of the rate.
+    Only rows with both measures count. The correlations are NULL if a measure
+    has a single value, the slope if the covariate has.
+    """
+    measures = ["covariate_percent", "rate_percent"]
+    rows = rows.select(*by, *measures).dropna(subset=measures)
+    for m in measures:
+        rows = with_rank(rows, m, by, [], "_position", "_size").drop("_size")
+        shared = rows.groupBy(*by, m).agg(F.avg("_position").alias(f"_rank_{m}"))
+        same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in [*by, m]]
+        rows = rows.drop("_position").alias("a").join(shared.alias("b"), same).select("a.*", f"b._rank_{m}")
+    varies = {m: F.min(m) != F.max(m) for m in measures}
+    both = varies[measures[0]] & varies[measures[1]]
+    correlation = lambda x, y: F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return rows.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("areas"),
+        F.when(both, correlation(*measures)).alias("correlation"),
+        F.when(both, correlation(*(f"_rank_{m}" for m in measures))).alias("rank_correlation"),
+        F.when(varies["covariate_percent"], F.regr_slope("rate_percent", "covariate_percent")).alias("slope"),
+    )

@@ -121,3 +121,14 @@ def test_county_rate_trend_slopes_and_tiles(spark, strategy):
         ("00041000002", "Elm County", 1, None, 1),
         ("00041000003", "Fir County", 2, pytest.approx(0.0), 2),
     ]
+
+
+def test_association_with_ties_and_constant_groups(spark):
+    rows = [("a", 1.0, 10.0), ("a", 2.0, 20.0), ("a", 2.0, 60.0), ("a", 4.0, 30.0), ("a", None, 1.0), ("b", 1.0, 5.0), ("b", 1.0, 6.0), ("c", 1.0, None)]
+    df = spark.createDataFrame(rows, "g string, covariate_percent double, rate_percent double")
+    got = {r.g: r for r in trends.association(df, ["g"]).collect()}
+    # Ranks in a: 1, 2.5, 2.5, 4 and 1, 2, 4, 3; deviations multiply to 3 with squares 4.5 and 5.
+    assert got["a"].areas == 4 and got["a"].rank_correlation == pytest.approx(3 / (4.5 * 5) ** 0.5)
+    # Means 2.25 and 30: products 20, squares 4.75 and 1400.
+    assert got["a"].slope == pytest.approx(20 / 4.75) and got["a"].correlation == pytest.approx(20 / (4.75 * 1400) ** 0.5)
+    assert tuple(got["b"]) == ("b", 2, None, None, None) and set(got) == {"a", "b"}
