@@ -9,7 +9,7 @@ from datetime import datetime
 
 import pytest
 
-from areapanel.plans import county, layers, state, trends, year_tables
+from areapanel.plans import county, layers, quality, state, trends, year_tables
 from areapanel.plans.window import StudyWindow
 from areapanel.sources import SCHEMAS, Tables, read_csv
 from areapanel.sources.tables import STATISTICS
@@ -101,3 +101,22 @@ def test_statistics_from_csv(spark):
     with pytest.raises(Exception, match="MALFORMED|alformed"):
         read_csv(spark, f"{folder}/county_deaths.csv", multi_line=False).collect()
     assert "county_boundaries" not in STATISTICS
+
+
+def test_county_changes_and_their_classes(spark):
+    # Rates 1, 2, 3 become 4, 2, 1; unemployment stays, so its tiles follow the county codes.
+    rows = [extract(n, c, y, str(d)) for n, c, a, b in (("A", "01", 10, 40), ("B", "02", 20, 20), ("C", "03", 30, 10)) for y, d in ((2007, a), (2008, b))]
+    levels = county.levels(county.current_counts(county_rows(spark, rows)), unemployment(spark, {"A": "1", "B": "2", "C": "3"}), YEARS)
+    want = {"A County": (10, 40, 3.0, 0.0, "1.3"), "B County": (20, 20, 0.0, 0.0, "2.2"), "C County": (30, 10, -2.0, 0.0, "3.1")}
+    for found in (county.changes(levels), county.window_change(levels, YEARS)):
+        got = {r.area: (r.events_from, r.events_to, round(r.rate_percent_diff, 9), r.covariate_percent_diff, r.bimode) for r in found.collect()}
+        assert got == want
+
+
+def test_county_sums_against_state_counts(spark):
+    # Two known counties and a hidden one against a state total of 40.
+    rows = [extract("A", "01", 2007, "10"), extract("B", "02", 2007, "20"), extract("C", "03", 2007, "Suppressed")]
+    counties = county.extract_rows(spark.createDataFrame([("aa land", *r[1:]) for r in rows], SCHEMAS["county_deaths"]), keep_raw=("state",))
+    states = spark.createDataFrame([("Aa Land", 2007, 40)], "area string, period int, events long")
+    found = quality.state_county_consistency(county.current_counts(counties), states, YEARS).collect()
+    assert [tuple(r) for r in found] == [("Aa Land", 2007, 40, 30, 1, 10)]
