@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import os
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from areapanel.llm.batches import sliced
+from areapanel.llm.batches import sliced, stored
 
 WORD_END = "\n"  # stands for the vocabulary's end-of-word suffix; no byte is written as this character
 CACHED_WORDS = 400_000
@@ -157,6 +158,12 @@ class BytePairCodec:
         return pa.StringArray.from_buffers(len(ends), pa.py_buffer(cuts), pa.py_buffer(self.joined[source]))
 
 
+def read_vocabulary(path: str | None = None) -> str:
+    """JSON text of a tokenizer file, by default the word-level one in the folder that the environment variable TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 @lru_cache(maxsize=1)
 def _codec(definition: str) -> BytePairCodec:
     return BytePairCodec(definition)
@@ -184,6 +191,12 @@ def encode(docs: DataFrame, definition: str, text: str = "text", keep: list[str]
     return source.mapInArrow(run, schema)
 
 
+def token_counts(docs: DataFrame, definition: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key`` and ``n_tokens``, the number of tokens of the whole text, stored so that every text is encoded once."""
+    encoded = encode(docs, definition, text, keep=[key])
+    return stored(encoded.select(key, F.size("ids").cast("long").alias("n_tokens")), "token-counts")
+
+
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
     """Add ``decoded`` (string) to rows with ``ids``; null ids decode to an empty text."""
     others = [c for c in encoded.columns if c != "decoded"]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +15,12 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents packed into training sequences; a document's length is its number of words."""
-    docs = _documents(spark, data_dir).select("doc_id", F.regexp_count("text", F.lit(r"\S+")).alias("n_tokens"))
-    return packing.pack_documents(docs)
+def packed_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Documents packed into training sequences by their number of tokens.
+
+    ``vocabulary`` is the path of a tokenizer file, by default that of ``bpe.read_vocabulary``.
+    """
+    return packing.pack_documents(bpe.token_counts(_documents(spark, data_dir), bpe.read_vocabulary(vocabulary)))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +66,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to.
 
-    ``vocabulary`` is the path of a tokenizer file, by default the word-level
-    one in the folder that the environment variable TOKENIZER_DIR names.
+    ``vocabulary`` is the path of a tokenizer file, by default that of ``bpe.read_vocabulary``.
     """
-    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        definition = file.read()
+    definition = bpe.read_vocabulary(vocabulary)
     # Storing the ids keeps the two steps in separate stages, so a task never holds two vocabularies.
     encoded = stored(bpe.encode(_documents(spark, data_dir), definition, keep=["doc_id"]), "tokens")
     decoded = bpe.decode(encoded, definition)

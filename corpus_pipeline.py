@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapanel.llm import language, packing, paths, quality, simhash
+from areapanel.llm import bpe, language, packing, paths, quality, simhash
 from areapanel.llm.batches import stored
 
 
@@ -41,8 +41,8 @@ def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document into training sequences; its length is its number of words."""
-    return packing.pack_documents(docs.select("doc_id", F.regexp_count("text", F.lit(r"\S+")).alias("n_tokens")))
+    """Place every document into training sequences; its length is its number of tokens."""
+    return packing.pack_documents(bpe.token_counts(docs, bpe.read_vocabulary()))
 
 
 STAGES = [

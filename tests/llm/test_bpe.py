@@ -3,7 +3,8 @@ import random
 
 import pytest
 
-from areapanel.llm import bpe
+import corpus_pipeline
+from areapanel.llm import bpe, jobs
 
 tokenizers = pytest.importorskip("tokenizers")
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -25,3 +26,13 @@ def test_same_ids_and_text_as_the_tokenizers_library(spark, odd_docs, no_docs):
         assert row.ids == ids
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
     assert bpe.decode(bpe.encode(no_docs, definition), definition).collect() == []
+
+
+def test_packed_lengths_are_token_counts(spark, tmp_dir):
+    texts = ["Two words", "unbelievably" * 500, "Überraschung! 12345 " * 900, "", None]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    library = tokenizers.Tokenizer.from_file(PATH)
+    want = {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    for packed in (jobs.packed_documents(spark, tmp_dir), corpus_pipeline.packed(spark, docs, tmp_dir)):
+        assert {r[0]: r[1] for r in packed.groupBy("doc_id").sum("piece_length").collect()} == want
