@@ -18,3 +18,9 @@ def test_null_columns_and_empty_tables(spark, data_root):
             assert found.columns == schema.names
             found.collect()
         corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
+
+
+def test_documents_without_any_language_label_stay(spark):
+    texts = ["Some words", "слова", "12 !?", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()) == [0, 1]
