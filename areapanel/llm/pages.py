@@ -9,7 +9,6 @@ comments, are left out by the element's name.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -36,12 +35,19 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 ASIDE_TAGS = frozenset(
     "aside button dialog footer form head iframe menu nav noscript option script select style template textarea title".split()
 )
-#: Words in the class, id or role of such elements.
+#: Whole names in the class, id or role of such elements.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary contentinfo "
     "cookie cookies consent disclaimer footer hidden login masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo promoted related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "popup promo promoted related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot ad-wrapper comment-list comments-area cookie-banner cookie-consent cookie-notice main-nav "
+    "main-navigation nav-menu newsletter-signup page-footer post-comments related-articles related-posts share-buttons "
+    "site-footer site-navigation social-links social-share widget-area".split()
 )
+#: Elements around the article, whose names tell about the page and not about their own text.
+FRAMES = frozenset("html body main article".split())
+#: Elements without content or end tag.
+VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that come in runs, such as paragraphs and table rows; with the text around them, a run is one slot of the page.
 REPEATED = frozenset("text blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre tr".split())
 MIN_PAGES = 5
@@ -78,17 +84,18 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.line.append(" ")
-        names = set(re.findall(r"[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
-        if tag not in BLOCKS and not names & ASIDE_NAMES:
+        names = set(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split())
+        named_aside = tag not in FRAMES and not names.isdisjoint(ASIDE_NAMES)
+        if tag not in BLOCKS and (tag in VOID or not named_aside):
             return
         self.end_line()
         if self.open[-1].label == "p" and tag in BLOCKS:
             self.open.pop()
         if tag in CLOSED_BY.get(self.open[-1].label, ()):
             self.open.pop()
-        if tag in ("hr", "img", "input"):
+        if tag in VOID:
             return
-        node = Node(tag, self.open[-1].aside or tag in ASIDE_TAGS or bool(names & ASIDE_NAMES))
+        node = Node(tag, self.open[-1].aside or tag in ASIDE_TAGS or named_aside)
         self.open[-1].children.append(node)
         self.open.append(node)
 

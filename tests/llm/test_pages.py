@@ -1,3 +1,5 @@
+import pytest
+
 from areapanel.llm.pages import MIN_PAGES, extract_text, from_outline, match, outline, parse
 
 SCHEMA = "page_id long, url string, html string, text string"
@@ -31,6 +33,17 @@ def test_elements_outside_the_article_are_left_out(spark):
     assert read(spark, [(1, None, html, None)])[1] == "Title\n\nOne two\n\nThree <4>"
 
 
+@pytest.mark.parametrize("html", [
+    "<html class='no-sidebar'><body class='right-sidebar search'><p>One two</p></body></html>",
+    "<main class='hidden'><article class='post comments-open comments'><p>One two</p></article></main>",
+    "<p>One<br class='hidden'>two</p>",
+    "<p>One<img class='share'> two</p>",
+    "<div class='hidden-xs'>One two</div>",
+])
+def test_names_that_tell_about_the_page_leave_its_text(spark, html):
+    assert read(spark, [(1, None, html, None)])[1] == "One two"
+
+
 def test_copies_do_not_make_an_article_template(spark):
     rows = [(i, f"https://a.example/{i}", page(1, "<p>Same text<p>on many pages<p>of a host<p>again"), "old") for i in range(30)]
     assert "Same text\n\non many pages" in read(spark, rows)[7]
