@@ -52,6 +52,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 REPEATED = frozenset("text blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre tr".split())
 MIN_PAGES = 5
 CONSTANT_SHARE = 0.9
+COPY_SHARE = 0.9
 
 
 @dataclass
@@ -186,30 +187,42 @@ def templates(pages: DataFrame) -> DataFrame:
     """Keys of the constant text blocks of each host, from ``host`` and ``html`` of all its pages.
 
     A block is constant if at least ``CONSTANT_SHARE`` of the pages have it at
-    the place that matches the reference page's, the host's shortest. Pages that
-    have most of its texts may be copies, which would make everything constant,
-    and don't count.
+    the place that matches the reference page's, one of median size, so that a
+    few very short or long pages don't decide. Pages with equal texts count
+    once. Copies of the reference would make everything constant and don't
+    count: pages that share ``COPY_SHARE`` of all characters with it.
     """
 
     def outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in sliced(batches, "html"):
-            found = [list(zip(*outline(parse(h)))) for h in part.column("html").to_pylist()]
+            roots = [parse(h) for h in part.column("html").to_pylist()]
+            found = [list(zip(*outline(root))) for root in roots]
             columns = [pa.array([f[i] for f in found], pa.list_(kind)) for i, kind in enumerate((pa.int32(), pa.string(), pa.int64()))]
-            yield pa.RecordBatch.from_arrays([part.column("host"), *columns], ["host", "depths", "labels", "keys"])
-
-    shape = "depths array<int>, labels array<string>, keys array<long>"
-    trees = stored(pages.select("host", "html").mapInArrow(outlines, f"host string, {shape}"), "outlines")
-    tree = F.struct("depths", "labels", "keys")
-    references = trees.groupBy("host").agg(F.min_by(tree, F.struct(F.size("keys"), F.xxhash64("keys"))).alias("reference"))
+            sizes = [{n.key: len(n.text) for n in texts(root) if not n.aside} for root in roots]
+            columns.append(pa.array([[known.get(k, 0) for k in f[2]] for f, known in zip(found, sizes)], pa.list_(pa.int32())))
+            yield pa.RecordBatch.from_arrays([part.column("host"), *columns], ["host", "depths", "labels", "keys", "sizes"])
+
+    shape = "depths array<int>, labels array<string>, keys array<long>, sizes array<int>"
+    outlined = pages.select("host", "html").mapInArrow(outlines, f"host string, {shape}")
+    trees = stored(outlined.where(F.exists("keys", lambda k: k != 0)), "outlines")
+    tree = F.struct("depths", "labels", "keys", "sizes")
+    equal_texts = F.xxhash64(F.array_sort(F.array_distinct("keys")))
+    trees = stored(trees.groupBy("host", equal_texts.alias("texts")).agg(F.min_by(tree, F.xxhash64("keys")).alias("tree")), "distinct-outlines")
+    size = F.size("tree.keys")
+    typical = trees.groupBy("host").agg(F.percentile_approx(size, 0.5).alias("typical"))
+    references = trees.join(typical, "host").where(size >= F.col("typical")).groupBy("host").agg(
+        F.min_by("tree", F.struct(size, F.col("texts"))).alias("reference")
+    )
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             equal: Counter[tuple[str, int]] = Counter()
             for row in batch.to_pylist():
-                reference = row["reference"]
-                own = [k for k in reference["keys"] if k]
-                _, same = match(from_outline(**reference), from_outline(row["depths"], row["labels"], row["keys"]))
-                if 2 * len(same) <= len(own):
+                left, right = row["reference"], row["tree"]
+                _, same = match(*(from_outline(t["depths"], t["labels"], t["keys"]) for t in (left, right)))
+                sizes = dict(zip(left["keys"], left["sizes"]))
+                whole = max(sum(sizes.values()), sum(dict(zip(right["keys"], right["sizes"])).values()))
+                if sum(sizes[k] for k in set(same)) < COPY_SHARE * whole:
                     equal.update((row["host"], key) for key in {0, *same})
             yield pa.RecordBatch.from_arrays(
                 [pa.array([h for h, _ in equal], pa.string()), pa.array([k for _, k in equal], pa.int64()), pa.array(equal.values(), pa.int64())],
@@ -230,7 +243,11 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url", keep: l
     Blocks are joined by an empty line; white space inside a block becomes one
     space, and character references are decoded. A page that is null, empty or
     has no article gives an empty text. Pages without a host in ``url`` are
-    judged by their elements alone. A column named ``text`` is replaced.
+    judged by their elements alone, and so are hosts with fewer than
+    ``MIN_PAGES`` different pages besides the one they are compared with: what
+    so few pages share may as well be an article in several versions. Site
+    names and notices in plain elements stay in their texts. A column named
+    ``text`` is replaced.
     """
     kept = [c for c in (pages.columns if keep is None else keep) if c != "text"]
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))

@@ -25,6 +25,18 @@ def test_constant_blocks_of_a_host_are_template(spark):
     assert found[99] == "Daily News\n\nStory 99\n\nAlone\n\nWrite to the editor"  # nothing to compare with
 
 
+@pytest.mark.parametrize("thin", [page(99, ""), "<p>Not found", "<nav>Menu</nav>", "<div><span>Daily News</span></div><div>Write to the editor</div>"])
+def test_a_thin_page_leaves_its_hosts_template(spark, thin):
+    rows = [(i, f"https://a.example/{i}", page(i, f"<p>First {i}<p>Second {i}"), None) for i in range(12)]
+    assert read(spark, [*rows, (99, "https://a.example/99", thin, None)])[3] == "Story 3\n\nFirst 3\n\nSecond 3"
+
+
+def test_versions_of_one_article_do_not_make_it_template(spark):
+    story = "<p>" + "A long paragraph that all versions have. " * 20
+    rows = [(i, f"https://a.example/{i}", page(1, f"{story}<p>Printed at {i}"), None) for i in range(12)]
+    assert "A long paragraph" in read(spark, rows)[3]
+
+
 def test_elements_outside_the_article_are_left_out(spark):
     html = (
         "<header class='masthead'>Site</header><nav><ul><li>Menu</ul></nav><!-- x --><div class='ad'>Buy <p>now</p></div>"
