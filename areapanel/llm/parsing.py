@@ -16,15 +16,17 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from areapanel.llm.anchors import Hasher, text_bytes
-from areapanel.llm.batches import sliced, whole_groups
+from areapanel.llm.batches import sliced, stored, whole_groups
 from areapanel.llm.repeats import RANGE, named, repeated, repeated_ranges, rewritten
 
 WINDOW_BYTES = 100
 TRIGGER_BYTES = 30
 DEPTH = 16  # string starts that are compared together; they share all but DEPTH - 1 bytes
+SORTED_ROWS = 1 << 16  # largest group with a common core that one task sorts in memory
 
 
 def _open_strings(texts: DataFrame, window: int) -> DataFrame:
@@ -105,6 +107,20 @@ def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _settle_frequent(strings: DataFrame) -> DataFrame:
+    """The same for cores of any frequency: Spark finds the earliest source of each string, combining rows before it moves them."""
+    ahead = F.col("top") - F.col("start")
+    single = strings.withColumn("start", F.explode(F.sequence("first", "last"))).select(
+        "core", F.substring("before", F.lit(1), ahead).alias("left"), F.substring("after", F.lit(1), DEPTH - 1 - ahead).alias("right"),
+        "_doc", "_row", "start",
+    )
+    string = ["core", "left", "right"]
+    own = single.groupBy(*string, "_doc", "_row").agg(F.min("start").alias("own"))
+    sources = single.groupBy(*string).agg(F.min("_doc").alias("source"))
+    again = single.join(own, [*string, "_doc", "_row"]).join(sources, string).where("source < _doc or own < start")
+    return again.select("_doc", "_row", F.col("start").alias("first"), F.col("start").alias("last"))
+
+
 def _cut_bytes(text: bytes, gone: list[tuple[int, int]]) -> tuple[bytes, int]:
     kept, at = [], 0
     for start, end in gone:
@@ -133,7 +149,12 @@ def drop_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     def settle(unsettled: DataFrame) -> DataFrame:
         strings = _open_strings(unsettled, window)
-        return strings.repartition("core").sortWithinPartitions("core").mapInArrow(_settle, RANGE)
+        frequent = stored(strings.groupBy("core").count().where(F.col("count") > SORTED_ROWS).select("core"), "frequent-cores")
+        rare = strings.join(F.broadcast(frequent), "core", "left_anti")
+        settled = rare.repartition("core").sortWithinPartitions("core").mapInArrow(_settle, RANGE)
+        if frequent.isEmpty():
+            return settled
+        return settled.union(_settle_frequent(strings.join(F.broadcast(frequent), "core", "left_semi")))
 
     ranges = repeated_ranges(named(docs, key, text), window, trigger, False, True, settle)
     return rewritten(docs, ranges, key, text, keep, window, _cut_bytes, T.BinaryType())

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from areapanel.llm import parsing
 from areapanel.llm.parsing import drop_repeated_strings
 from areapanel.llm.paths import drop_repeated_passages
 
@@ -42,8 +43,10 @@ def test_passages_match_brute_force(odd_docs, odd_rows, window, anchor):
     assert sorted(map(repr, got)) == sorted(map(repr, want))
 
 
-@pytest.mark.parametrize("window, trigger", [(100, 30), (40, 8)])
-def test_strings_match_brute_force(odd_docs, odd_rows, window, trigger):
+@pytest.mark.parametrize("window, trigger, sorted_rows", [(100, 30, None), (40, 8, None), (40, 8, 3)])
+def test_strings_match_brute_force(odd_docs, odd_rows, window, trigger, sorted_rows, monkeypatch):
+    if sorted_rows:
+        monkeypatch.setattr(parsing, "SORTED_ROWS", sorted_rows)  # larger groups must not meet in one task
     found = drop_repeated_strings(odd_docs, window=window, trigger=trigger).collect()
     got = [(r.doc_id, r.text, r["size"], sum(s.length for s in r.removed), len(r.removed), bytes(r.kept)) for r in found]
     want = [(k, t, n, gone, runs, bytes(left)) for (k, t), (n, gone, runs, left) in zip(odd_rows, remaining(odd_rows, str.encode, window, True))]
