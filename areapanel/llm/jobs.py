@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapanel.llm import bpe, language, packing, pages, parsing, paths, quality, sharding, simhash, sketch
+from areapanel.llm import bpe, divergence, language, packing, pages, parsing, paths, quality, sharding, simhash, sketch
 from areapanel.llm.batches import stored
 
 SHARDS = 24
@@ -106,3 +106,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     found = pages.extract_text(spark.read.parquet(f"{data_dir}/pages.parquet"), keep=["page_id", "url"])
     return found.withColumn("n_chars", F.length("text").cast("long")).select("page_id", "url", "text", "n_chars")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences in word use between the sources of each language."""
+    return divergence.source_divergence(_documents(spark, data_dir))
