@@ -1,7 +1,7 @@
 """How far the word use of the sources of a language lies apart.
 
 Counting goes over the texts once: each task builds postings in memory, puts
-them out as a run sorted by term when they reach a bound, and starts anew. The
+them out as runs sorted by term when they reach a bound, and starts anew. The
 runs go to shards by the hash of their term, where Spark's sort merges them and
 one pass adds up neighbours, so neither texts nor single occurrences are ever
 shuffled. Differences between sources start from what they would be if no term
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from areapanel.llm.batches import sliced, stored
 
-BLOCK_TERMS = 300_000  # distinct (group, term) entries held in memory
+BLOCK_TERMS = 1_000_000  # distinct (group, term) entries held in memory
 PIECE_BYTES = 1 << 22  # of a long text that are split into terms at once
 CELLS = 1 << 20  # of the table of terms and sources that are compared at once
 SCALE, PRIOR = 1_000_000_000, 5
@@ -45,17 +45,18 @@ def terms(text: bytes) -> Iterator[list[bytes]]:
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Postings of blocks of documents, each block as one run in the order of ``KEYS``."""
+    """Postings of blocks of documents: for each block and source a run sorted by term."""
     documents: dict[tuple[str, str], Counter] = {}
     occurrences: dict[tuple[str, str], Counter] = {}
 
-    def spill() -> pa.RecordBatch:
-        rows = sorted((lang, term, source, n, occurrences[lang, source][term]) for (lang, source), held in documents.items() for term, n in held.items())
+    def spill() -> Iterator[pa.RecordBatch]:
+        for (lang, source), found in documents.items():
+            order = sorted(found)
+            counts = [pa.array(map(held.__getitem__, order), pa.int64(), size=len(order)) for held in (found, occurrences[lang, source])]
+            names = [pa.repeat(pa.scalar(name, pa.string()), len(order)) for name in (lang, source)]
+            yield pa.RecordBatch.from_arrays([names[0], pa.array(order, pa.binary()).cast(pa.string()), names[1], *counts], [*KEYS, *COUNTS])
         documents.clear()
         occurrences.clear()
-        langs, found, sources, *counts = zip(*rows) if rows else ((),) * 5
-        columns = [pa.array(langs, pa.string()), pa.array(found, pa.binary()).cast(pa.string()), pa.array(sources, pa.string())]
-        return pa.RecordBatch.from_arrays([*columns, *(pa.array(c, pa.int64()) for c in counts)], [*KEYS, *COUNTS])
 
     for part in sliced(batches, "text"):
         columns = [part.column(c).to_pylist() for c in ("lang", "source")]
@@ -67,8 +68,8 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 once.update(found)
             documents.setdefault((lang, source), Counter()).update(once)
         if sum(map(len, documents.values())) > BLOCK_TERMS:
-            yield spill()
-    yield spill()
+            yield from spill()
+    yield from spill()
 
 
 def _merged(least: int):
