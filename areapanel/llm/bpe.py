@@ -14,6 +14,7 @@ import itertools
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 
@@ -25,11 +26,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from areapanel.llm.batches import sliced, stored
 
 WORD_END = "\n"  # stands for the vocabulary's end-of-word suffix; no byte is written as this character
 CACHED_WORDS = 400_000
+COUNTED_RUNS = 1_000_000  # whose number of tokens a task keeps
+ENCODED_RUNS = 10_000  # at once
 DECODED_ROWS = 512
 #: Unicode white space, which differs from Python's ``\s`` in the separators U+001C to U+001F.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -58,7 +62,8 @@ class BytePairCodec:
         self.ids = {own(t): i for t, i in model["vocab"].items() if t not in self.special}
         merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.ranks = {(own(a), own(b)): rank for rank, (a, b) in enumerate(merges)}
-        self.written = byte_characters()
+        self.halves = {a + b: (a, b) for a, b in reversed(self.ranks)}  # of tokens that arise in several ways, the first
+        self.written = dict(enumerate(byte_characters()))
         pattern = next(p for p in data["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")["pattern"]["Regex"]
         self.pattern = regex.compile(pattern.replace(r"\s", SPACE))
         self.compatible: dict[tuple[str, str], bool] = {}
@@ -76,48 +81,64 @@ class BytePairCodec:
         found.make_automaton()
         return found
 
-    def merged(self, text: str) -> list[str]:
-        """Encoding of a short text by the definition: join the pair of lowest rank until none is left."""
-        parts = list(text[:-2]) + [text[-2:]] if text.endswith(WORD_END) else list(text)
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+    @cached_property
+    def shorter(self) -> dict[str, str | None]:
+        """For each token the longest other token that it starts with."""
+        return {t: next((t[:n] for n in range(len(t) - 1, 0, -1) if t[:n] in self.ids), None) for t in self.ids}
 
     def fits(self, left: str, right: str) -> bool:
-        """Whether the two tokens may stand side by side; worked out once per pair."""
-        pair = (left, right)
-        if pair not in self.compatible:
-            self.compatible[pair] = self.merged(left + right) == [left, right]
-        return self.compatible[pair]
+        """Whether the two tokens may stand side by side; worked out once per pair.
+
+        They may not if a part at the end of one and a part at the start of the other would
+        have merged before these parts grew. The merges that made the tokens are undone
+        from the last to the first, and each pair of parts is compared with the merge undone.
+        """
+        known = self.compatible.get((left, right))
+        if known is not None:
+            return known
+        a, b, until, ranks = left, right, len(self.ranks), self.ranks
+        while True:
+            if ranks.get((a, b), len(ranks)) < until:
+                found = False
+                break
+            grown_a, grown_b = (ranks[self.halves[t]] if t in self.halves else -1 for t in (a, b))
+            if grown_a == grown_b == -1:
+                found = True
+                break
+            if grown_a > grown_b:
+                until, a = grown_a, self.halves[a][1]
+            else:
+                until, b = grown_b + 1, self.halves[b][0]  # of equal pairs the left one merges first
+        self.compatible[left, right] = found
+        return found
 
     def encode_word(self, word: str) -> list[str]:
         """Tokens of one word, given in byte characters and closed by ``WORD_END``."""
-        options: list[list[str]] = [[] for _ in word]
+        longest: dict[int, str | None] = {}
         for last, token in self.automaton.iter(word):
-            options[last + 1 - len(token)].append(token)  # shorter tokens come first
+            longest[last + 1 - len(token)] = token  # longer tokens come last
         tokens: list[str] = []
-        at = 0
+        failed = set()  # a text has one encoding, so a position that led nowhere need not be reached again
+        at, token = 0, longest.get(0)
         while at < len(word):
-            # Options are used up as they fail, so no position is tried twice with the same token.
-            while options[at] and tokens and not self.fits(tokens[-1], options[at][-1]):
-                options[at].pop()
-            if options[at]:
-                tokens.append(options[at][-1])
-                at += len(tokens[-1])
+            while token and (at + len(token) in failed or tokens and not self.fits(tokens[-1], token)):
+                token = self.shorter[token]
+            if token:
+                tokens.append(token)
+                at += len(token)
+                token = longest.get(at)
             elif tokens:
-                at -= len(tokens.pop())
-                options[at].pop()
+                failed.add(at)
+                at -= len(tokens[-1])
+                token = self.shorter[tokens.pop()]
             else:
                 raise ValueError(f"the vocabulary cannot write {word!r}")
         return tokens
 
     def _word(self, word: str) -> bytes:
         """Ids of one word, as packed 32-bit integers."""
-        spelled = "".join([self.written[b] for b in word.encode("utf-8", "surrogatepass")]) + WORD_END
-        return np.array([self.ids[t] for t in self.encode_word(spelled)], np.int32).tobytes()
+        spelled = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.written) + WORD_END
+        return array("i", map(self.ids.__getitem__, self.encode_word(spelled))).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a text, as packed 32-bit integers."""
@@ -191,10 +212,68 @@ def encode(docs: DataFrame, definition: str, text: str = "text", keep: list[str]
     return source.mapInArrow(run, schema)
 
 
+class TokenCounter:
+    """Counts tokens with the tokenizers library.
+
+    No token spans white space, so texts are cut there and each different run is
+    encoded once. Words of plain letters are encoded together, without regard to case and to a full stop
+    or comma after them, which is a token of its own.
+    """
+
+    def __init__(self, definition: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.known: dict[bytes, int] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True  # last tokens of words
+
+    def count(self, texts: Iterable[bytes]) -> list[int]:
+        """Number of tokens of each text, given in UTF-8."""
+        runs = [text.split() for text in texts]
+        if len(self.known) > COUNTED_RUNS:
+            self.known.clear()
+        new = set(itertools.chain.from_iterable(runs)).difference(self.known)
+        words = {run: run.rstrip(b".,") for run in new}
+        words = {run: word.lower() for run, word in words.items() if word.isalpha() and len(run) - len(word) < 2}
+        self._learn_words(list(set(words.values()).difference(self.known)))
+        self._learn(list(new.difference(words)))
+        self.known.update((run, self.known[word] + len(run) - len(word)) for run, word in words.items())
+        return [sum(map(self.known.__getitem__, text)) for text in runs]
+
+    def _learn_words(self, words: list[bytes]) -> None:
+        (encoded,) = self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)
+        last = np.flatnonzero(self.closes[np.array(encoded.ids, int)])
+        self.known.update(zip(words, np.diff(last, prepend=-1).tolist()))
+
+    def _learn(self, runs: list[bytes]) -> None:
+        for start in range(0, len(runs), ENCODED_RUNS):
+            part = runs[start:start + ENCODED_RUNS]
+            encoded = self.tokenizer.encode_batch_fast([r.decode() for r in part], add_special_tokens=False)
+            self.known.update(zip(part, map(len, encoded)))
+
+
+@lru_cache(maxsize=1)
+def _counter(definition: str) -> TokenCounter:
+    return TokenCounter(definition)
+
+
 def token_counts(docs: DataFrame, definition: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``n_tokens``, the number of tokens of the whole text, stored so that every text is encoded once."""
-    encoded = encode(docs, definition, text, keep=[key])
-    return stored(encoded.select(key, F.size("ids").cast("long").alias("n_tokens")), "token-counts")
+    """``key`` and ``n_tokens``, the number of tokens of the whole text (null: 0), stored so that every text is counted once."""
+    source = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    schema = T.StructType([source.schema[key], T.StructField("n_tokens", T.LongType())])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = _counter(shared.value)
+        for part in sliced(batches, "_text"):
+            counts = counter.count(part.column("_text").cast(pa.binary()).to_pylist())
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts, pa.int64())], schema.names)
+
+    return stored(source.mapInArrow(run, schema), "token-counts")
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:

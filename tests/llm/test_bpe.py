@@ -18,13 +18,16 @@ def test_same_ids_and_text_as_the_tokenizers_library(spark, odd_docs, no_docs):
     # Deliberately mixed-up characters: controls, marks, cased letters without a pair, special tokens.
     pool = [*map(chr, range(0x250)), *map(chr, range(0x300, 0x3D0)), " ", "ẞ", "ﬁ", "\U0001f600", "가", "ᄀ", "ᅡ",
             "<|endoftext|>", "<|startoftext|>", "</w>", "'s", "'RE", " ", "  "]
-    texts = ["".join(rnd.choices(pool, k=rnd.randint(0, 60))) for _ in range(3000)] + ["long word " * 20_000, "y" * 5000]
+    texts = ["".join(rnd.choices(pool, k=rnd.randint(0, 60))) for _ in range(3000)] + ["long word " * 20_000, "y" * 5000, "One, TWO. three., 4, .", "ÉTÉ, x.y é."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").union(odd_docs.select("doc_id", "text"))
     library = tokenizers.Tokenizer.from_file(PATH)
     for row in bpe.decode(bpe.encode(docs, definition), definition).collect():
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert row.ids == ids
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
+    counted = bpe.token_counts(docs.where("doc_id is not null").dropDuplicates(), definition)
+    want = {(r.doc_id, len(library.encode(r.text or "", add_special_tokens=False))) for r in docs.where("doc_id is not null").collect()}
+    assert {tuple(r) for r in counted.collect()} == want
     assert bpe.decode(bpe.encode(no_docs, definition), definition).collect() == []
 
 
