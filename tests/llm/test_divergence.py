@@ -57,9 +57,8 @@ def test_runs_and_batches_of_any_size(spark, odd_rows, monkeypatch):
     whole = list(divergence._runs(batches))
     monkeypatch.setattr(divergence, "BLOCK_TERMS", 5)
     monkeypatch.setattr(divergence, "PIECE_BYTES", 10)
-    monkeypatch.setattr("areapanel.llm.batches.SLICE_BYTES", 100)
     parts = list(divergence._runs(batches))
-    assert len(parts) > len(whole) == 1
+    assert len(parts) > len(whole) == 4  # one run per source and block
 
     def merged(runs, size):
         table = divergence.pa.Table.from_batches(runs).sort_by([(k, "ascending") for k in divergence.KEYS])
