@@ -9,16 +9,18 @@ session's shared folder and return what they read back.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapanel.functions.shapes import box
+from areapanel.functions.shapes import box, geojson
 from areapanel.operators import select_geo_layers
 from areapanel.plans import county, layers, quality, state, study, trends, year_tables
 from areapanel.plans.window import DEFAULT_WINDOW, StudyWindow
 from areapanel.session import cut_lineage, scratch_dir
 from areapanel.sources import Tables, table_path, write_table
+from areapanel.sources.geojson import read_geojson, write_geojson
 from areapanel.streaming import feed
 
 FULL_SPAN = StudyWindow(2005, 2019)
@@ -150,6 +152,15 @@ def county_current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.read_current_counts(spark, table)
 
 
+def county_counts_as_of(spark: SparkSession, data_dir: str, dates: list[date] | None = None) -> DataFrame:
+    """County counts as they were known on each date, answered from a stored history of all versions.
+
+    Without ``dates``, on every January 1 from 2007 to 2023.
+    """
+    history = _stored(spark, "county_count_history", county.count_history(county.extract_rows(Tables(spark, data_dir).county_deaths)), ["period"])
+    return county.counts_as_of(history, dates or [date(year, 1, 1) for year in range(2007, 2024)])
+
+
 def county_unemployment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """County unemployment rate per county and window year."""
     return county.unemployment_panel(Tables(spark, data_dir).county_unemployment)
@@ -350,6 +361,19 @@ def layer_bounding_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, "layer_bounding_boxes", boxes, side=catalogs)
 
 
+def map_layers_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every map layer as GeoJSON, and return the features read back from the files."""
+    out = f"{scratch_dir(spark, 'map-layers')}/geojson"
+    write_geojson(layers.styled_union(*_all_layers(spark, data_dir, geojson)), out)
+    return read_geojson(spark, out)
+
+
+def layer_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas of every map layer by web map tile, stored by zoom level."""
+    tiles = layers.web_tiles(*_all_layers(spark, data_dir, lambda shape: F.struct("ogc_fid", box(shape).alias("box"))))
+    return _stored(spark, "layer_tiles", tiles, ["zoom"])
+
+
 def layer_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legend counts per layer and class."""
     return layers.class_counts(_styled(spark, data_dir))
@@ -377,6 +401,11 @@ def extract_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.load_audit(Tables(spark, data_dir).county_deaths)
 
 
+def extract_subtotal_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subtotals of the county extracts that their own rows cannot add up to."""
+    return quality.subtotal_check(Tables(spark, data_dir).county_deaths)
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """County data rows received more than a year after their data year."""
     return quality.late_arrivals(Tables(spark, data_dir).county_deaths)

@@ -10,7 +10,9 @@ abbreviation. Classes rank the counties of one state and year.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,6 +129,29 @@ def current_counts(rows: DataFrame) -> DataFrame:
     return latest_versions(rows.select(*EXTRACT_COLUMNS, *extra), CURRENT_KEY, "received_at")
 
 
+def count_history(rows: DataFrame) -> DataFrame:
+    """Every version of every count, with the time ``valid_from`` which and ``valid_to`` which it was current.
+
+    ``valid_to`` is the arrival of the next version, or null. Rows without an arrival time were never current.
+    """
+    rows = rows.select(*EXTRACT_COLUMNS).where(F.col("received_at").isNotNull()).dropDuplicates()
+    # A key has a time per extract that holds it, however many rows it has.
+    times = rows.select(*CURRENT_KEY, "received_at").distinct()
+    following = F.lead("received_at").over(Window.partitionBy(*CURRENT_KEY).orderBy("received_at"))
+    times = times.select(*(F.col(c).alias(f"_{c}") for c in [*CURRENT_KEY, "received_at"]), following.alias("valid_to"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in CURRENT_KEY] + [F.col("received_at") == F.col("_received_at")]
+    return rows.join(times, same).select(*EXTRACT_COLUMNS, F.col("received_at").alias("valid_from"), "valid_to")
+
+
+def counts_as_of(history: DataFrame, dates: list[date]) -> DataFrame:
+    """The counts that were current at the start of each date, from :func:`count_history`."""
+    days = F.array(*(F.lit(d) for d in dates)).cast("array<date>")
+    known = F.filter(days, lambda d: (F.col("valid_from") < d.cast("timestamp_ntz")) & (
+        F.col("valid_to").isNull() | (F.col("valid_to") >= d.cast("timestamp_ntz"))
+    ))
+    return history.select(F.explode(known).alias("as_of"), *EXTRACT_COLUMNS)
+
+
 def unemployment_panel(unemployment: DataFrame, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """One covariate row per county row and window year; names kept exactly."""
     return unpivot_periods(

@@ -191,3 +191,12 @@ FROM (
 LAYER_CLASS_COUNTS_SQL = f"""
 SELECT layer, bimode, {_COLORS} AS fill_color, count(*) AS areas
 FROM ({STYLED_LAYERS_SQL}) s GROUP BY layer, bimode"""
+
+COUNTY_COUNTS_AS_OF_SQL = f"""
+WITH x AS (SELECT DISTINCT * FROM ({COUNTY_EXTRACT_ROWS_SQL}) e),
+     d AS (SELECT make_date(y::INTEGER, 1, 1) AS as_of FROM range(2007, 2024) r(y)),
+     l AS (SELECT as_of, area_code, period, intent, max(received_at) AS latest
+           FROM x JOIN d ON received_at < as_of GROUP BY ALL)
+SELECT l.as_of, x.* FROM x JOIN l
+  ON x.area_code IS NOT DISTINCT FROM l.area_code AND x.period IS NOT DISTINCT FROM l.period
+ AND x.intent IS NOT DISTINCT FROM l.intent AND x.received_at = l.latest"""

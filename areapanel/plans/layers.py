@@ -7,7 +7,7 @@ family share one schema and are stored as one dataset partitioned by the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapanel.functions import class_color, layer_name, pair_layer_name, title_case
@@ -27,6 +27,8 @@ from areapanel.sources.tables import BOUNDARY_COLUMNS
 STATE_PREFIX = "state_suicide_unemployment"
 COUNTY_PREFIX = "county_suicide_unemployment"
 
+LAST_LATITUDE = 85.05  # north and south of it, web maps show nothing
+
 STATE_LEVEL_LAYER_COLUMNS = ["layer", "ogc_fid", "geometry", "fid", *state.LEVEL_COLUMNS]
 STATE_CHANGE_LAYER_COLUMNS = ["layer", "ogc_fid", "geometry", "fid", *state.CHANGE_COLUMNS]
 COUNTY_LEVEL_LAYER_COLUMNS = [
@@ -122,6 +124,30 @@ def bounding_boxes(*layer_frames: DataFrame) -> DataFrame:
     )
 
 
+def web_tiles(*layer_frames: DataFrame, max_zoom: int = 8) -> DataFrame:
+    """Map areas by the web map tiles that their boxes touch, for each zoom level from 0.
+
+    ``geometry`` of the layers holds ``ogc_fid`` and ``box``, the box of the area's shape. Areas without a box are left out.
+    """
+    areas = select_geo_layers(union_layers(*layer_frames), "layer").select("layer", "geometry.*", "area", "bimode")
+    sides = areas.where(F.col("box.min_lon").isNotNull()).withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
+    tiles = F.pow(F.lit(2.0), F.col("zoom"))
+
+    def number(place: Column) -> Column:
+        return F.greatest(F.lit(0), F.least(tiles - 1, F.floor(place))).cast("int")
+
+    def column(lon: str) -> Column:
+        return number(tiles * (F.col(lon) + 180) / 360)
+
+    def row(lat: str) -> Column:
+        angle = F.radians(F.greatest(F.lit(-LAST_LATITUDE), F.least(F.lit(LAST_LATITUDE), F.col(lat))))
+        return number(tiles * (1 - F.ln(F.tan(angle) + 1 / F.cos(angle)) / F.pi()) / 2)
+
+    columns = sides.withColumn("tile_x", F.explode(F.sequence(column("box.min_lon"), column("box.max_lon"))))
+    both = columns.withColumn("tile_y", F.explode(F.sequence(row("box.max_lat"), row("box.min_lat"))))
+    return both.select("layer", "zoom", "tile_x", "tile_y", "ogc_fid", "area", "bimode", class_color("bimode").alias("fill_color")).distinct()
+
+
 def class_counts(styled_rows: DataFrame) -> DataFrame:
     """Legend counts: rows per layer and class, with the class colour."""
     return styled_rows.groupBy("layer", "bimode").agg(F.count(F.lit(1)).alias("areas")).select(

@@ -14,8 +14,8 @@ from areapanel.functions import pad_code, parse_whole, title_case
 from areapanel.plans import county
 from areapanel.plans.window import DEFAULT_WINDOW, StudyWindow
 
-ELEVEN_DIGITS = r"^[0-9]{11}$"
-DIGITS = r"^[0-9]+$"
+ELEVEN_DIGITS = r"^[0-9]{11}\z"
+DIGITS = r"^[0-9]+\z"
 
 
 def extract_rejects(county_deaths: DataFrame) -> DataFrame:
@@ -279,3 +279,34 @@ def state_county_consistency(current: DataFrame, state_events: DataFrame,
         "area", "period", "state_events", "county_events", "suppressed_cells",
         (F.col("state_events") - F.col("county_events")).alias("gap"),
     )
+
+
+def subtotal_check(county_deaths: DataFrame) -> DataFrame:
+    """Subtotals of the extracts that their rows cannot add up to.
+
+    Each row allows a range of counts: a suppressed one 1 to 9, a number itself,
+    anything else any count. An intent with several rows counts once, with all that any
+    of them allows.
+    """
+    key = ["source_file", "area_code", "period"]
+    deaths = parse_whole("deaths")
+    hidden = F.col("deaths") == "Suppressed"
+    rows = county_deaths.where(F.col("county_code").isNotNull() & F.col("year").isNotNull()).select(
+        "source_file", pad_code("county_code", county.CODE_WIDTH).alias("area_code"), F.col("year").alias("period"), "injury_intent",
+        F.when(county.is_subtotal_row(), deaths).alias("subtotal"),
+        F.coalesce(F.when(hidden, 1), deaths, F.lit(0)).alias("least"), F.coalesce(F.when(hidden, 9), deaths).alias("most"),
+    )
+    intents = rows.where("injury_intent is not null").groupBy(*key, "injury_intent").agg(
+        F.min("least").alias("least"), F.when(F.count("most") == F.count("*"), F.max("most")).alias("most")
+    )
+    ranges = intents.groupBy(*key).agg(
+        F.sum("least").alias("lowest"), F.when(F.count("most") == F.count("*"), F.sum("most")).alias("highest"), F.lit(True).alias("any")
+    )
+    subtotals = rows.where("subtotal is not null").select(*key, "subtotal").distinct()
+    same = [subtotals[c].eqNullSafe(ranges[c]) for c in key]
+    found = subtotals.join(ranges, same, "left").select(
+        *(subtotals[c] for c in key), "subtotal", F.coalesce("lowest", F.lit(0)).alias("lowest"),
+        F.when(F.col("any").isNull(), 0).otherwise(F.col("highest")).alias("highest"),
+    )
+    problem = F.when(F.col("subtotal") > F.col("highest"), "missing").when(F.col("subtotal") < F.col("lowest"), "excess")
+    return found.withColumn("problem", problem).where("problem is not null")

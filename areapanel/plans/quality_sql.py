@@ -300,3 +300,20 @@ FROM (
          CAST(sum(events) AS BIGINT) AS events
   FROM ({COUNTY_CURRENT_COUNTS_SQL}) c GROUP BY state_code, period, intent
 ) g"""
+
+EXTRACT_SUBTOTAL_CHECK_SQL = f"""
+WITH r AS (SELECT source_file, CASE WHEN length(county_code) >= 11 THEN county_code ELSE lpad(county_code, 11, '0') END AS area_code,
+                  year AS period, injury_intent, notes, deaths, {whole_sql('deaths')} AS n
+           FROM county_deaths WHERE county_code IS NOT NULL AND year IS NOT NULL),
+     i AS (SELECT source_file, area_code, period, injury_intent,
+                  min(CASE WHEN deaths = 'Suppressed' THEN 1 ELSE coalesce(n, 0) END) AS lo,
+                  max(CASE WHEN deaths = 'Suppressed' THEN 9 ELSE coalesce(n, 1e18::BIGINT) END) AS hi
+           FROM r WHERE injury_intent IS NOT NULL GROUP BY ALL),
+     g AS (SELECT source_file, area_code, period, sum(lo) AS lo, CASE WHEN max(hi) < 1e18 THEN sum(hi) END AS hi, true AS found
+           FROM i GROUP BY ALL),
+     s AS (SELECT DISTINCT source_file, area_code, period, n AS subtotal FROM r
+           WHERE injury_intent IS NULL AND notes = 'Total' AND n IS NOT NULL),
+     c AS (SELECT s.*, coalesce(lo, 0)::BIGINT AS lowest, CASE WHEN found THEN hi ELSE 0 END::BIGINT AS highest
+           FROM s LEFT JOIN g ON s.source_file IS NOT DISTINCT FROM g.source_file AND s.area_code = g.area_code AND s.period = g.period)
+SELECT *, CASE WHEN subtotal > highest THEN 'missing' ELSE 'excess' END AS problem
+FROM c WHERE subtotal > highest OR subtotal < lowest"""
