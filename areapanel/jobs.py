@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from areapanel.functions.shapes import box, geojson
 from areapanel.operators import select_geo_layers
-from areapanel.plans import county, layers, quality, state, study, trends, year_tables
+from areapanel.plans import county, estimates, layers, names, quality, state, study, trends, year_tables
 from areapanel.plans.window import DEFAULT_WINDOW, StudyWindow
 from areapanel.session import cut_lineage, scratch_dir
 from areapanel.sources import Tables, table_path, write_table
@@ -161,6 +161,27 @@ def county_counts_as_of(spark: SparkSession, data_dir: str, dates: list[date] |
     return county.counts_as_of(history, dates or [date(year, 1, 1) for year in range(2007, 2024)])
 
 
+def _completed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = _current(spark, data_dir, DEFAULT_WINDOW, county.EVENT_INTENT, keep_raw=("state", "deaths"))
+    return estimates.complete_counts(current, state.event_panel(Tables(spark, data_dir).cause_deaths))
+
+
+def county_counts_completed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County suicide counts, with hidden ones estimated from what the state's total leaves over."""
+    return _completed_counts(spark, data_dir)
+
+
+def county_smoothed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County suicide rates, with those of small counties moved towards their state's rate."""
+    return estimates.smooth_rates(cut_lineage(_completed_counts(spark, data_dir)))
+
+
+def county_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties that names in the death extracts may stand for if no unemployment row has them."""
+    t = Tables(spark, data_dir)
+    return names.repair_names(county.extract_rows(t.county_deaths), t.county_unemployment)
+
+
 def county_unemployment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """County unemployment rate per county and window year."""
     return county.unemployment_panel(Tables(spark, data_dir).county_unemployment)
