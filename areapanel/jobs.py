@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from areapanel.functions.shapes import box, geojson
 from areapanel.operators import select_geo_layers
-from areapanel.plans import county, estimates, layers, names, quality, state, study, trends, year_tables
+from areapanel.plans import county, effects, estimates, layers, names, quality, state, study, trends, year_tables
 from areapanel.plans.window import DEFAULT_WINDOW, StudyWindow
 from areapanel.session import cut_lineage, scratch_dir
 from areapanel.sources import Tables, table_path, write_table
@@ -539,6 +539,19 @@ def unemployment_association(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.select(*columns).union(counties.select(*columns))
 
 
+def county_rate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hot and cold spots of suicide rates: each county beside its nearest neighbours, per year."""
+    rates = county.event_rates(_current(spark, data_dir, DEFAULT_WINDOW, county.EVENT_INTENT))
+    return effects.rate_clusters(rates, Tables(spark, data_dir).county_boundaries)
+
+
+def county_unemployment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, how a county's suicide rate moves with its unemployment, over 2005-2019."""
+    covariate = county.unemployment_panel(Tables(spark, data_dir).county_unemployment, FULL_SPAN)
+    rows = county.matched_rates(_current(spark, data_dir, FULL_SPAN, county.EVENT_INTENT), covariate, FULL_SPAN)
+    return effects.unemployment_effect(rows, FULL_SPAN.periods)
+
+
 def county_vs_state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's suicide rate relative to its state's."""
     t = Tables(spark, data_dir)
