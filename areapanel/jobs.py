@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from areapanel.functions.shapes import box, geojson
 from areapanel.operators import select_geo_layers
-from areapanel.plans import county, effects, estimates, layers, names, quality, state, study, trends, year_tables
+from areapanel.plans import county, effects, estimates, layers, names, quality, state, state_shapes, study, trends, year_tables
 from areapanel.plans.window import DEFAULT_WINDOW, StudyWindow
 from areapanel.session import cut_lineage, scratch_dir
 from areapanel.sources import Tables, table_path, write_table
@@ -115,6 +115,18 @@ def state_rate_terciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.state_rate_terciles(state_suicide_rates(spark, data_dir))
 
 
+def state_rate_joinpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years from 2000 to 2019 in which each state's suicide rate changed its trend, and the yearly change between them."""
+    t, window = Tables(spark, data_dir), StudyWindow(2000, 2019)
+    rates = state.suicide_rates(state.event_panel(t.cause_deaths, window), state.population_panel(t.state_population, window))
+    return state_shapes.rate_joinpoints(rates)
+
+
+def state_natural_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State levels in classes that follow the gaps between their values."""
+    return state_shapes.natural_classes(cut_lineage(_state_levels(spark, data_dir)))
+
+
 def state_changes_year_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2007-2008 state changes in the per-pair layout with years in column names."""
     return state.year_columns_of_changes(state.changes(_state_levels(spark, data_dir)), DEFAULT_WINDOW.first)
