@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapanel.functions.shapes import box, geojson
-from areapanel.operators import select_geo_layers
+from areapanel.operators import level_layer_names, register_layers, select_geo_layers
 from areapanel.plans import county, effects, estimates, layers, names, quality, state, state_shapes, study, trends, year_tables
 from areapanel.plans.window import DEFAULT_WINDOW, StudyWindow
 from areapanel.session import cut_lineage, scratch_dir
@@ -407,6 +407,25 @@ def layer_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, "layer_tiles", tiles, ["zoom"])
 
 
+def simplified_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State and county outlines with as few points as each zoom level needs, stored by zoom level."""
+    t = Tables(spark, data_dir)
+    outlines = layers.simplified_outlines({"state": t.state_boundaries, "county": t.county_boundaries})
+    return _stored(spark, "simplified_boundaries", outlines, ["zoom"])
+
+
+def county_maps_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly county maps with hidden counts estimated, small counties' rates steadied and misspelt names matched.
+
+    Stored by layer, beside a catalog that lists the layers.
+    """
+    t = Tables(spark, data_dir)
+    proposals = names.repair_names(county.extract_rows(t.county_deaths), t.county_unemployment)
+    maps = layers.repaired_county_maps(county_smoothed_rates(spark, data_dir), proposals, county.unemployment_panel(t.county_unemployment), t.county_boundaries)
+    catalog = register_layers(spark, _county_catalog(spark, data_dir), level_layer_names(layers.REPAIRED_PREFIX, DEFAULT_WINDOW.periods))
+    return _stored(spark, "county_maps_repaired", maps, ["layer"], side={"geometry_columns": catalog})
+
+
 def layer_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legend counts per layer and class."""
     return layers.class_counts(_styled(spark, data_dir))

@@ -7,12 +7,16 @@ family share one schema and are stored as one dataset partitioned by the
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapanel.functions import class_color, layer_name, pair_layer_name, title_case
+from areapanel.functions.shapes import simplifier
 from areapanel.operators import (
     attach_boundaries,
+    bivariate_class,
     change_layer_names,
     inherit_catalog,
     level_layer_names,
@@ -26,6 +30,7 @@ from areapanel.sources.tables import BOUNDARY_COLUMNS
 
 STATE_PREFIX = "state_suicide_unemployment"
 COUNTY_PREFIX = "county_suicide_unemployment"
+REPAIRED_PREFIX = "county_suicide_unemployment_repaired"
 
 LAST_LATITUDE = 85.05  # north and south of it, web maps show nothing
 
@@ -148,6 +153,38 @@ def web_tiles(*layer_frames: DataFrame, max_zoom: int = 8) -> DataFrame:
     return both.select("layer", "zoom", "tile_x", "tile_y", "ogc_fid", "area", "bimode", class_color("bimode").alias("fill_color")).distinct()
 
 
+def simplified_outlines(boundaries: dict[str, DataFrame], max_zoom: int = 8) -> DataFrame:
+    """Outlines of all boundaries for each zoom level from 0, exact to one pixel of a web map.
+
+    ``boundaries`` are named by their source. Unreadable shapes give null coordinates.
+    """
+    pixels = [360 / 256 / 2**zoom for zoom in range(max_zoom + 1)]
+    rows = reduce(DataFrame.union, (b.select(F.lit(name).alias("source"), "ogc_fid", "geometry") for name, b in boundaries.items()))
+    thin = rows.select("source", "ogc_fid", simplifier(pixels)(F.col("geometry")).alias("outlines"))
+    zooms = thin.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
+    return zooms.select("source", "ogc_fid", "zoom", F.get("outlines", F.col("zoom")).alias("coordinates"))
+
+
+def repaired_county_maps(smoothed: DataFrame, proposals: DataFrame, unemployment: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """County levels with polygons, drawn from steadied rates, and with misspelt names matched.
+
+    ``smoothed`` are rates of ``estimates.smooth_rates``. A name without an unemployment row uses the row of
+    the county that ``proposals`` (of ``names.repair_names``) propose for it, if there is just one.
+    """
+    key = ["area", "state_abbr"]
+    single = proposals.where("proposed").groupBy(*key).agg(F.count("*").alias("n"), F.first("candidate").alias("candidate")).where("n = 1")
+    named = smoothed.join(single.drop("n"), key, "left").withColumn("county", F.coalesce("candidate", "area"))
+    covariate = unemployment.withColumnRenamed("area", "county")
+    classed = bivariate_class(named.join(covariate, ["county", "state_abbr", "period"]), "covariate_percent", "smoothed_percent",
+                              by=["state_abbr", "period"], tie_break=["area_code"], strategy="sharded")
+    drawn = attach_boundaries(classed, boundaries, "area_code", "geoid20", ["geometry"])
+    return drawn.select(
+        layer_name(REPAIRED_PREFIX, "period").alias("layer"), "area", "area_code", "state_abbr", "period", "geometry", "smoothed_percent",
+        "covariate_percent", "bimode", class_color("bimode").alias("fill_color"), F.col("events").isNull().alias("estimated"),
+        F.col("candidate").isNotNull().alias("renamed"),
+    )
+
+
 def class_counts(styled_rows: DataFrame) -> DataFrame:
     """Legend counts: rows per layer and class, with the class colour."""
     return styled_rows.groupBy("layer", "bimode").agg(F.count(F.lit(1)).alias("areas")).select(

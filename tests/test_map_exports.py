@@ -4,10 +4,13 @@ import glob
 import json
 import math
 import os
+import random
 import struct
 
+import numpy as np
+
 from areapanel import jobs
-from areapanel.functions.shapes import geojson
+from areapanel.functions.shapes import geojson, thinned
 from areapanel.plans import layers
 from areapanel.sources.geojson import read_geojson, write_geojson
 
@@ -86,3 +89,51 @@ def test_stored_tiles_hold_every_area_with_a_box(spark, data_root):
     boxed = {(r.layer, r.ogc_fid) for r in tiles.where("zoom = 0").collect()}
     for zoom in range(9):
         assert {(r.layer, r.ogc_fid) for r in tiles.where(f"zoom = {zoom}").collect()} == boxed != set()
+
+
+def apart(p, a, b):
+    """Distance of a point from a segment."""
+    length = (b[0] - a[0]) ** 2 + (b[1] - a[1]) ** 2
+    t = max(0, min(1, ((p[0] - a[0]) * (b[0] - a[0]) + (p[1] - a[1]) * (b[1] - a[1])) / length)) if length else 0
+    return math.dist(p, (a[0] + t * (b[0] - a[0]), a[1] + t * (b[1] - a[1])))
+
+
+def kept_points(ring, start, stop, tolerance):
+    """Places of the points that stay between two others, by the definition."""
+    found = [(apart(ring[i], ring[start], ring[stop]), -i) for i in range(start + 1, stop)]
+    if not found or max(found)[0] <= tolerance:
+        return []
+    at = -max(found)[1]
+    return [*kept_points(ring, start, at, tolerance), at, *kept_points(ring, at, stop, tolerance)]
+
+
+def test_thinned_rings_match_the_definition():
+    rnd = random.Random(4)
+    for size in (0, 1, 2, 3, 4, 5, 30, 200):
+        ring = [(rnd.uniform(0, 3), rnd.uniform(0, 3)) for _ in range(size)]
+        ring += ring[:1]
+        tolerances = [1.4, 0.3, 0.01]
+        for tolerance, found in zip(tolerances, thinned(np.array(ring).reshape(-1, 2), tolerances)):
+            want = sorted({0, *kept_points(ring, 0, len(ring) - 1, tolerance), len(ring) - 1}) if ring else []
+            if len(want) >= 4:
+                assert [tuple(p) for p in found] == [ring[i] for i in want]
+            else:
+                assert len(found) == min(4, len(ring)) and {ring[i] for i in want} <= {tuple(p) for p in found}
+
+
+def test_outlines_for_each_zoom(spark, data_root):
+    found = jobs.simplified_boundaries(spark, os.path.join(data_root, "odd"))
+    sizes = {}
+    for r in found.collect():
+        sizes.setdefault((r.source, r.ogc_fid), {})[r.zoom] = r.coordinates and sum(len(ring) for rings in r.coordinates for ring in rings)
+    assert all(sorted(s) == list(range(9)) for s in sizes.values())
+    assert all(s[0] <= s[4] <= s[8] for s in sizes.values() if s[0] is not None)
+
+
+def test_repaired_maps_hold_every_county_of_the_plain_ones(spark, data_root):
+    data = os.path.join(data_root, "odd")
+    plain = jobs.county_level_geo_layers(spark, data).select("geoid20", "period").distinct()
+    repaired = jobs.county_maps_repaired(spark, data)
+    assert plain.join(repaired, [plain.geoid20 == repaired.area_code, plain.period == repaired.period], "left_anti").isEmpty()
+    assert repaired.where("renamed").count() > 0 and repaired.where("estimated and smoothed_percent is not null").count() > 0
+    assert {r.layer[-7:] for r in repaired.select("layer").distinct().collect()} == {f"_geo_{y:02}" for y in range(7, 12)}
