@@ -1,6 +1,6 @@
 """Command line: run the full study, or one named job, on a folder of raw tables.
 
-    python -m areapanel study DATA_DIR OUT_DIR [--first 2007 --last 2011] [--csv]
+    python -m areapanel study DATA_DIR OUT_DIR [--first 2007 --last 2011] [--csv [--single-line]]
     python -m areapanel job NAME DATA_DIR OUT_DIR
 
 ``study`` writes every panel, layer, catalog and quarantine table under
@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--first", type=int, default=2007)
     s.add_argument("--last", type=int, default=2011)
     s.add_argument("--csv", action="store_true", help="read the statistics from CSV files")
+    s.add_argument("--single-line", action="store_true", help="no cell of the CSV files holds a line break, so large files can be split")
     s.add_argument("--master", default=None)
     j = sub.add_parser("job", help="run one job and store its result")
     j.add_argument("name")
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master)
     if args.command == "study":
-        report = run_full_study(spark, Tables(spark, args.data_dir, args.csv), args.out_dir,
+        report = run_full_study(spark, Tables(spark, args.data_dir, args.csv, not args.single_line), args.out_dir,
                                 StudyWindow(args.first, args.last))
         report.orderBy("geography", "kind", "period_from").show(100, truncate=False)
     else:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # non-letters, so each letter run can be capitalised on its own.
 LETTER_RUNS = r"\p{L}+|\P{L}+"
 
+# The one capital whose lower case is a letter and a mark, which would split a run.
+DOTTED = "İ"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -20,14 +23,16 @@ def title_case(c: Column | str) -> Column:
     Unlike ``initcap``, which only looks at white space, a new word starts
     after any non-letter: ``o'brien winston-salem`` becomes
     ``O'Brien Winston-Salem``. Letters of any script count, so ``gåris``
-    becomes ``Gåris``. NULL stays NULL.
+    becomes ``Gåris``. Applied twice, it changes nothing: a first letter whose upper case
+    isn't a single letter, such as ``ß``, stays as it is. NULL stays NULL.
     """
+    capital = lambda letter: F.when(F.upper(letter).rlike(r"^\p{L}\z"), F.upper(letter)).otherwise(letter)
     runs = F.regexp_extract_all(_col(c), F.lit(LETTER_RUNS), 0)
     capitalised = F.transform(
         runs,
         lambda r: F.when(
             r.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
+            F.concat(capital(F.substring(r, 1, 1)), F.lower(F.translate(F.substring(r, 2, 1 << 30), DOTTED, "i"))),
         ).otherwise(r),
     )
     return F.array_join(capitalised, "")

@@ -199,10 +199,10 @@ def county_unemployment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return county.unemployment_panel(Tables(spark, data_dir).county_unemployment)
 
 
-def _matched_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the county levels without their classes."""
-    covariate = county.unemployment_panel(Tables(spark, data_dir).county_unemployment)
-    return county.matched_rates(_current(spark, data_dir, DEFAULT_WINDOW, county.EVENT_INTENT), covariate)
+def _matched_rates(spark: SparkSession, data_dir: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The rows of the county levels without their classes, which changes don't need."""
+    covariate = county.unemployment_panel(Tables(spark, data_dir).county_unemployment, window)
+    return county.matched_rates(_current(spark, data_dir, window, county.EVENT_INTENT), covariate, window)
 
 
 def _county_levels(spark: SparkSession, data_dir: str, intent: str | None = county.EVENT_INTENT,
@@ -245,7 +245,7 @@ def county_intent_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes between adjacent years per county, classed within state and pair, stored by period_from."""
-    return _stored(spark, "county_changes", county.changes(_county_levels(spark, data_dir)), ["period_from"])
+    return _stored(spark, "county_changes", county.changes(_matched_rates(spark, data_dir)), ["period_from"])
 
 
 def county_window_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +260,7 @@ def county_levels_full_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_changes_full_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """County changes over every adjacent pair of 2005-2019, classed within state and pair."""
-    return county.changes(_county_levels(spark, data_dir, window=FULL_SPAN))
+    return county.changes(_matched_rates(spark, data_dir, FULL_SPAN))
 
 
 def county_levels_year_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,7 +321,7 @@ def county_level_geo_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_change_geo_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """County change rows with polygons and attributes, one layer per pair; stored and catalogued."""
-    rows = layers.county_change_layers(county.changes(_county_levels(spark, data_dir)),
+    rows = layers.county_change_layers(county.changes(_matched_rates(spark, data_dir)),
                                        Tables(spark, data_dir).county_boundaries)
     return _stored_layers(spark, "county_change_geo_layers", rows, _county_catalog(spark, data_dir))
 
@@ -578,9 +578,7 @@ def county_rate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_unemployment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, how a county's suicide rate moves with its unemployment, over 2005-2019."""
-    covariate = county.unemployment_panel(Tables(spark, data_dir).county_unemployment, FULL_SPAN)
-    rows = county.matched_rates(_current(spark, data_dir, FULL_SPAN, county.EVENT_INTENT), covariate, FULL_SPAN)
-    return effects.unemployment_effect(rows, FULL_SPAN.periods)
+    return effects.unemployment_effect(_matched_rates(spark, data_dir, FULL_SPAN), FULL_SPAN.periods)
 
 
 def county_vs_state_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,24 @@ def with_rank(df: DataFrame, value: str, by: list[str], tie_break: list[str], na
     return out.drop("_part", "_pos", "_s_part", *[f"_s_{c}" for c in by], "_first", "_offset", "_size")
 
 
+def _sharded_tile_pair(df: DataFrame, measures: list[tuple[str, list[str]]], by: list[str], k: int) -> DataFrame:
+    """Add ``_tile_u`` and ``_tile_r`` for two measures with their tie-breaks.
+
+    The rows are stored once. Only their number, group, measures and tie-breaks are
+    sorted, for both measures together, and the tiles are joined back.
+    """
+    rows = cut_lineage(df.withColumn("_row", F.monotonically_increasing_id()))
+    ties = [f"_tie_{i}" for i in range(len(measures[0][1]))]
+    one = lambda name, value, tie_break: F.struct(
+        F.lit(name).alias("_measure"), F.col(value).alias("_value"), *(F.col(c).alias(t) for c, t in zip(tie_break, ties))
+    )
+    both = F.array(*(one(name, *measure) for name, measure in zip(("u", "r"), measures)))
+    ranked = with_rank(rows.select("_row", *by, F.inline(both)), "_value", [*by, "_measure"], ties, "_rank", "_n")
+    tile = tile_of_rank(F.col("_rank"), F.col("_n"), k)
+    tiles = ranked.groupBy("_row").agg(*(F.max(F.when(F.col("_measure") == m, tile)).alias(f"_tile_{m}") for m in ("u", "r")))
+    return rows.join(tiles, "_row").drop("_row")
+
+
 def bivariate_class(
     df: DataFrame,
     covariate: str,
@@ -125,6 +143,9 @@ def bivariate_class(
     """
     tb_cov = list(tie_break) + ([rate] if other_measure_breaks_ties else [])
     tb_rate = list(tie_break) + ([covariate] if other_measure_breaks_ties else [])
-    out = quantile_tile(df, covariate, by, tb_cov, k, "_tile_u", strategy)
-    out = quantile_tile(out, rate, by, tb_rate, k, "_tile_r", strategy)
+    if strategy == "sharded":
+        out = _sharded_tile_pair(df, [(covariate, tb_cov), (rate, tb_rate)], list(by), k)
+    else:
+        out = quantile_tile(df, covariate, by, tb_cov, k, "_tile_u", strategy)
+        out = quantile_tile(out, rate, by, tb_rate, k, "_tile_r", strategy)
     return out.withColumn(name, class_label("_tile_u", "_tile_r")).drop("_tile_u", "_tile_r")

@@ -133,14 +133,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
-def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, data_dir: str, name: str, multi_line: bool = True) -> DataFrame:
     """Read one raw table from a publisher's CSV files, ``<name>.csv`` in the data folder.
 
     Columns may come in any order and others are ignored, but every declared
     one must be there. An empty cell is NULL; a cell that does not fit its
-    declared type fails.
+    declared type fails. Without ``multi_line``, cells hold no line breaks and large files are split.
     """
-    rows = read_csv(spark, os.path.join(data_dir, f"{name}.csv"))
+    rows = read_csv(spark, os.path.join(data_dir, f"{name}.csv"), multi_line=multi_line)
     fields = SCHEMAS[name].fields
     require_columns(rows, [f.name for f in fields], f"{name}.csv")
     rows = keep_columns(rows, [f.name for f in fields])
@@ -151,16 +151,19 @@ class Tables:
     """Lazy accessors for the raw tables of one data folder.
 
     With ``csv``, the five statistics tables are read from the publishers' CSV
-    files; boundaries and their catalog hold binary shapes and stay Parquet.
+    files; boundaries and their catalog hold binary shapes and stay Parquet. A
+    CSV file is read by one task, unless ``multi_line`` is False: its cells then hold no line breaks.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, csv: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, csv: bool = False, multi_line: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.csv = csv
+        self.multi_line = multi_line
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        read = read_csv_table if self.csv and name in STATISTICS else read_table
-        return read(self.spark, self.data_dir, name)
+        if self.csv and name in STATISTICS:
+            return read_csv_table(self.spark, self.data_dir, name, self.multi_line)
+        return read_table(self.spark, self.data_dir, name)

@@ -120,3 +120,11 @@ def test_county_sums_against_state_counts(spark):
     states = spark.createDataFrame([("Aa Land", 2007, 40)], "area string, period int, events long")
     found = quality.state_county_consistency(county.current_counts(counties), states, YEARS).collect()
     assert [tuple(r) for r in found] == [("Aa Land", 2007, 40, 30, 1, 10)]
+
+
+def test_csv_files_without_line_breaks_can_be_split(spark, tmp_dir):
+    columns = SCHEMAS["cause_deaths"].names
+    with open(f"{tmp_dir}/cause_deaths.csv", "w", encoding="utf-8") as file:
+        file.write(",".join(columns) + "\n" + '2007,"a, ""b""",Suicide,Ash,"1,500",\n' * 3)
+    whole, split = (Tables(spark, tmp_dir, csv=True, multi_line=m).cause_deaths for m in (True, False))
+    assert split.collect() == whole.collect() and split.first().deaths == "1,500"
