@@ -10,7 +10,7 @@ comments, are left out by the element's name.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -163,24 +163,61 @@ def from_outline(depths: list[int], labels: list[str], keys: list[int]) -> Node:
     return path[0]
 
 
+def subtree_hashes(root: Node) -> dict[int, int]:
+    """A hash of everything below and at each node, by the node's ``id``."""
+    order, waiting = [], [root]
+    while waiting:
+        order.append(node := waiting.pop())
+        waiting.extend(node.children)
+    found: dict[int, int] = {}
+    for node in reversed(order):
+        found[id(node)] = hash((node.label, node.key, *(found[id(c)] for c in node.children)))
+    return found
+
+
 def match(left: Node, right: Node) -> tuple[int, list[int]]:
     """Simple tree matching: size of the largest common top-down tree that keeps the order, and the keys of equal texts in it."""
+    hashes = subtree_hashes(left) | subtree_hashes(right)
+    # Pages may nest deeper than Python calls can, so pairs that wait for their children are kept in a list.
+    waiting, found = [_match(left, right, hashes)], None
+    while waiting:
+        try:
+            waiting.append(_match(*waiting[-1].send(found), hashes))
+            found = None
+        except StopIteration as done:
+            waiting.pop()
+            found = done.value
+    return found
+
+
+def _match(left: Node, right: Node, hashes: dict[int, int]) -> Generator[tuple[Node, Node], tuple[int, list[int]], tuple[int, list[int]]]:
+    """Asks for the match of pairs of children by yielding them."""
     if left.label != right.label:
         return 0, []
     if left.label == "slot":
         equal = {c.key for c in left.children} & {c.key for c in right.children}
         return 1 + len(equal), list(equal)
-    above: list[tuple[int, list[int]]] = [(0, [])] * (len(right.children) + 1)
-    for a in left.children:
+    # Equal children at the start and end belong together; only those between them are compared with each other.
+    ours, theirs = ([hashes[id(c)] for c in node.children] for node in (left, right))
+    shorter = min(len(ours), len(theirs))
+    start = next((i for i in range(shorter) if ours[i] != theirs[i]), shorter)
+    end = next((i for i in range(shorter - start) if ours[-1 - i] != theirs[-1 - i]), shorter - start)
+    size, equal = 1, []
+    for a, b in [*zip(left.children[:start], right.children), *zip(left.children[len(ours) - end:], right.children[len(theirs) - end:])]:
+        found = yield a, b
+        size, equal = size + found[0], equal + found[1]
+    between = right.children[start:len(theirs) - end]
+    above: list[tuple[int, list[int]]] = [(0, [])] * (len(between) + 1)
+    for a in left.children[start:len(ours) - end]:
         row = [(0, [])]
-        for j, b in enumerate(right.children):
-            size, equal = match(a, b)
+        for j, b in enumerate(between):
+            found = (yield a, b) if a.label == b.label else (0, [])
             best = above[j + 1] if above[j + 1][0] >= row[j][0] else row[j]
-            if size and above[j][0] + size > best[0]:
-                best = above[j][0] + size, above[j][1] + equal if equal else above[j][1]
+            if found[0] and above[j][0] + found[0] > best[0]:
+                best = above[j][0] + found[0], above[j][1] + found[1] if found[1] else above[j][1]
             row.append(best)
         above = row
-    return above[-1][0] + 1, above[-1][1]
+    return size + above[-1][0], equal + above[-1][1]
 
 
 def templates(pages: DataFrame) -> DataFrame:

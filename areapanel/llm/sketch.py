@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from areapanel.llm.words import let, span, words
 
 SHINGLE_WORDS = 5
-KEPT_ONE_IN = 8
+KEPT_ONE_IN = 2
 LOWEST = -(1 << 63)
 
 
@@ -22,8 +22,7 @@ def sketch(text: Column, shingle: int = SHINGLE_WORDS, one_in: int = KEPT_ONE_IN
     """Sorted array of the distinct hashes kept for ``text``.
 
     A text with fewer words than a shingle is one shingle; a null text or one
-    without words has an empty sketch. If no hash of a text falls in the kept
-    range, its lowest hash stands in, so that short texts can be compared.
+    without words has an empty sketch. So may one of very few words, if none of its hashes is kept.
     """
 
     def hashes(w: Column) -> Column:
@@ -31,11 +30,8 @@ def sketch(text: Column, shingle: int = SHINGLE_WORDS, one_in: int = KEPT_ONE_IN
         at = lambda i: F.xxhash64(*(w[i + k] for k in range(shingle)))
         return F.when(F.size(w) < shingle, whole).otherwise(F.transform(span(F.size(w) - (shingle - 1)), at))
 
-    def lowest(found: Column) -> Column:
-        kept = F.filter(found, lambda h: h < LOWEST + (1 << 64) // one_in)
-        return F.when((F.size(kept) == 0) & (F.size(found) > 0), F.array(F.array_min(found))).otherwise(kept)
-
-    return F.array_sort(F.array_distinct(let(let(words(text), hashes), lowest)))
+    kept = F.filter(let(words(text), hashes), lambda h: h < LOWEST + (1 << 64) // one_in)
+    return F.array_sort(F.array_distinct(kept))
 
 
 def containment(left: Column, right: Column) -> Column:
@@ -95,8 +91,9 @@ def fingerprint_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
     with the next document (``near_next``). A null text counts as empty.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    sketched = docs.select(F.col(key).alias("_id"), body.alias("body")).withColumn("sketch", sketch(F.col("body")))
-    pairs = with_next(sketched, "_id", ["body", "sketch"])
+    pairs = with_next(docs.select(F.col(key).alias("_id"), body.alias("body")), "_id", ["body"])
+    # Texts are sketched after they have been dealt out, which is less to shuffle than their sketches.
+    pairs = pairs.withColumns({"sketch": sketch(F.col("body")), "next_sketch": sketch(F.col("next_body"))})
     moved = F.floor(F.length("body") / 4).cast("int")
     edited = F.concat(
         F.substring("body", F.lit(1), F.length("body") - moved), F.substring("next_body", F.lit(1), moved)

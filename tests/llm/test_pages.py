@@ -78,3 +78,12 @@ def test_simple_tree_matching_keeps_order():
     size, equal = match(left, tree("<section><p>c<p>b</section><div><p>d</div><section>x</section>"))
     assert (size, len(equal)) == (1 + 4 + 3, 3)
     assert match(left, tree("<main>a</main>")) == (1, [])
+
+
+def test_deep_and_wide_pages(spark):
+    deep = ["<div>" * 1500 + f"<p>Story number {i} about something</p>" for i in range(8)]
+    wide = ["".join(f"<div><div>Part {j} of {i if j == 1000 else 0}</div></div>" for j in range(2000)) for i in range(8)]
+    rows = [(f"https://{host}.example/{i}", html) for host, pages in (("deep", deep), ("wide", wide)) for i, html in enumerate(pages)]
+    found = {r.url: r.text for r in extract_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert all(f"Story number {i} about something" in found[f"https://deep.example/{i}"] for i in range(8))
+    assert all(f"Part 1000 of {i}" in found[f"https://wide.example/{i}"] for i in range(8))

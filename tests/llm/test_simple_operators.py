@@ -132,3 +132,17 @@ def test_votes_find_the_bad_texts_without_labels():
     model = quality.estimate(patterns)
     judged = [(quality.good_probability(v, model) >= 0.5) == good for v, all_good in truth.items() for good in all_good]
     assert abs(model.share - 0.8) < 0.05 and sum(judged) / len(judged) > 0.93
+
+
+def test_sketch_of_joined_texts_is_the_union(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 5), ("b", 6), ("c", 9), ("d", 40))]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(sketch.sketch(F.col("text")).alias("s")).collect()
+    joined = spark.createDataFrame([(" ".join(texts),)], "text string").select(sketch.sketch(F.col("text")).alias("s")).first().s
+    assert {h for r in rows for h in r.s} <= set(joined)
+
+
+def test_likeness_of_short_edited_texts(spark):
+    """Texts of 20 to 49 words keep about two thirds of their shingles when a quarter is replaced."""
+    texts = [" ".join(f"w{i}x{j}" for j in range(20 + i % 30)) for i in range(200)]
+    found = [r.near_edited for r in sketch.fingerprint_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()]
+    assert 0.5 < sum(found) / len(found) < 0.8 and sum(n == 0 for n in found) <= 2
