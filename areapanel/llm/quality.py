@@ -31,12 +31,12 @@ PRIOR_GOOD, PRIOR_RIGHT, PRIOR_WEIGHT = 0.8, 0.9, 20.0
 #: Per rule: up to which value it votes good (None: never, as most texts pass without being good) and beyond which bad.
 RULES = {
     "unclean_share": (0.1, 0.3),
-    "symbols_per_word": (None, 0.1),
+    "symbols_per_word": (0.02, 0.1),
     "repeated_share": (None, 0.3),
     "duplicate_line_share": (None, 0.3),
     "capitals_share": (None, 0.3),
     "shouts_per_word": (None, 0.1),
-    "word_length_off": (None, 6.0),
+    "word_length_off": (1.5, 2.0),
 }
 
 

@@ -1,5 +1,6 @@
 """Packing, language identification, sharding, fingerprints and quality rules."""
 
+import pytest
 import hashlib
 import random
 import re
@@ -146,3 +147,12 @@ def test_likeness_of_short_edited_texts(spark):
     texts = [" ".join(f"w{i}x{j}" for j in range(20 + i % 30)) for i in range(200)]
     found = [r.near_edited for r in sketch.fingerprint_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()]
     assert 0.5 < sum(found) / len(found) < 0.8 and sum(n == 0 for n in found) <= 2
+
+
+@pytest.mark.parametrize("rule", ["unclean_share", "symbols_per_word", "word_length_off"])
+def test_no_rule_decides_alone(spark, data_root, monkeypatch, rule):
+    monkeypatch.delitem(quality.RULES, rule)
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    judged = quality.judge(docs.select("doc_id", "text")).where("not base_failed").join(labels, "doc_id")
+    right = [r.kept == (r.quality == 1) for r in judged.select("kept", "quality").collect()]
+    assert sum(right) >= 0.97 * len(right) > 50
