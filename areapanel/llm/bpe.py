@@ -13,6 +13,7 @@ from __future__ import annotations
 import itertools
 import json
 import os
+import re
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
@@ -32,9 +33,12 @@ from areapanel.llm.batches import sliced, stored
 
 WORD_END = "\n"  # stands for the vocabulary's end-of-word suffix; no byte is written as this character
 CACHED_WORDS = 400_000
-COUNTED_RUNS = 1_000_000  # whose number of tokens a task keeps
+COUNTED_RUNS = 1_500_000  # whose number of tokens a task keeps
 ENCODED_RUNS = 10_000  # at once
 DECODED_ROWS = 512
+SENTENCE_MARK = re.compile(rb"(?<=[A-Za-z])[.,](?!\S)")
+#: Special tokens, and accents that join small letters only.
+CASED = re.compile(rb"<\||\xcc")
 #: Unicode white space, which differs from Python's ``\s`` in the separators U+001C to U+001F.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -216,8 +220,8 @@ class TokenCounter:
     """Counts tokens with the tokenizers library.
 
     No token spans white space, so texts are cut there and each different run is
-    encoded once. Words of plain letters are encoded together, without regard to case and to a full stop
-    or comma after them, which is a token of its own.
+    encoded once. Case makes no difference in texts without ``CASED``. A full stop or comma
+    after a word is a token of its own. Words of plain letters are encoded all at once.
     """
 
     def __init__(self, definition: str) -> None:
@@ -233,15 +237,13 @@ class TokenCounter:
 
     def count(self, texts: Iterable[bytes]) -> list[int]:
         """Number of tokens of each text, given in UTF-8."""
-        runs = [text.split() for text in texts]
+        runs = [SENTENCE_MARK.sub(b" .", text if CASED.search(text) else text.lower()).split() for text in texts]
         if len(self.known) > COUNTED_RUNS:
             self.known.clear()
         new = set(itertools.chain.from_iterable(runs)).difference(self.known)
-        words = {run: run.rstrip(b".,") for run in new}
-        words = {run: word.lower() for run, word in words.items() if word.isalpha() and len(run) - len(word) < 2}
-        self._learn_words(list(set(words.values()).difference(self.known)))
+        words = list(filter(bytes.isalpha, new))
+        self._learn_words(words)
         self._learn(list(new.difference(words)))
-        self.known.update((run, self.known[word] + len(run) - len(word)) for run, word in words.items())
         return [sum(map(self.known.__getitem__, text)) for text in runs]
 
     def _learn_words(self, words: list[bytes]) -> None:

@@ -1,12 +1,12 @@
 """Packing, language identification, sharding, fingerprints and quality rules."""
 
-import pytest
 import hashlib
 import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from areapanel.llm import language, packing, quality, sharding, sketch
