@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,11 +14,11 @@ FINEST = 20  # halvings of the sphere's radius down to the smallest cells, about
 PER_CELL = 3
 
 
-def _cells(level: Column | int, reach: int = 0) -> Column:
-    """Cells around a point of the unit sphere, as arrays of their three numbers and the level."""
-    sides = [F.floor(F.col(c) * F.pow(F.lit(2.0), F.lit(level))) for c in ("_x", "_y", "_z")]
-    steps = range(-reach, reach + 1)
-    return F.array(*(F.array(*(s + d for s, d in zip(sides, (i, j, k)))) for i in steps for j in steps for k in steps))
+def _cells(level: int, reach: int = 0) -> Column:
+    """Cells around a point of the unit sphere, each as an array of three numbers."""
+    own = F.array(*(F.floor(F.col(c) * 2.0**level) for c in ("_x", "_y", "_z")))
+    steps = F.array(*(F.array(*map(F.lit, step)) for step in product(range(-reach, reach + 1), repeat=3)))
+    return F.transform(steps, lambda step: F.zip_with(own, step, lambda side, by: side + by))
 
 
 def nearest_neighbours(places: DataFrame, key: str, by: str, lat: str, lon: str, k: int = 8) -> DataFrame:
