@@ -8,9 +8,10 @@ import random
 import struct
 
 import numpy as np
+import pyarrow as pa
 
 from areapanel import jobs
-from areapanel.functions.shapes import geojson, thinned
+from areapanel.functions.shapes import geojson, simplifier, thinned
 from areapanel.plans import layers
 from areapanel.sources.geojson import read_geojson, write_geojson
 
@@ -130,6 +131,17 @@ def test_outlines_for_each_zoom(spark, data_root):
     assert all(s[0] <= s[4] <= s[8] for s in sizes.values() if s[0] is not None)
 
 
+LONG_SHAPE = wkb([[[(i / 50, i * i % 7) for i in range(2000)]]])
+
+
+def test_outlines_of_a_large_batch_come_in_pieces():
+    shapes = pa.array([LONG_SHAPE, None] * 50, pa.binary())
+    outlines = simplifier([0.5, 0.001]).func
+    found = list(outlines(iter([shapes])))
+    assert max(map(len, found)) < 30 and [len(o) if o else o for part in found for o in part.to_pylist()] == [2, None] * 50
+    assert [len(part) for part in outlines(iter([shapes[:0], pa.array([None, b""], pa.binary())]))] == [2]
+
+
 def test_repaired_maps_hold_every_county_of_the_plain_ones(spark, data_root):
     data = os.path.join(data_root, "odd")
     plain = jobs.county_level_geo_layers(spark, data).select("geoid20", "period").distinct()
