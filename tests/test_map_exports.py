@@ -13,7 +13,7 @@ import pyarrow as pa
 from areapanel import jobs
 from areapanel.functions.shapes import geojson, simplifier, thinned
 from areapanel.plans import layers
-from areapanel.sources.geojson import read_geojson, write_geojson
+from areapanel.sources.geojson import _collections, read_geojson, write_geojson
 
 
 def wkb(polygons, order="<"):
@@ -142,6 +142,15 @@ def test_outlines_of_a_large_batch_come_in_pieces():
     assert [len(part) for part in outlines(iter([shapes[:0], pa.array([None, b""], pa.binary())]))] == [2]
 
 
+def test_features_of_a_large_batch_are_written_in_pieces():
+    texts = list(geojson.func(iter([pa.array([LONG_SHAPE, None] * 50, pa.binary())])))
+    assert max(map(len, texts)) < 30 and sum(map(len, texts)) == 100
+    features = pa.RecordBatch.from_arrays([pa.array(["a", "b"] * 50), pa.concat_arrays(texts).fill_null("null")], ["layer", "value"])
+    *found, frame = _collections([features])
+    assert max(map(len, found)) < 30 and frame.column("place").to_pylist() == [0, 0, 51, 51]
+    assert [n for part in found for n in part.column("place").to_pylist()] == [n for n in range(1, 51) for _ in "ab"]
+
+
 def test_repaired_maps_hold_every_county_of_the_plain_ones(spark, data_root):
     data = os.path.join(data_root, "odd")
     plain = jobs.county_level_geo_layers(spark, data).select("geoid20", "period").distinct()
