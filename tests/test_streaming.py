@@ -111,6 +111,19 @@ def test_panels_follow_counties_that_change_state_or_name(spark):
     assert levels.where("state_abbr = 'AA' and period = 2008").count() == 0
 
 
+def test_stored_levels_are_listed_once_a_batch(spark, monkeypatch):
+    listed = []
+    monkeypatch.setattr(feed, "read_table_back", lambda s, path, *a, **k: listed.append(os.path.basename(path)) or read_table_back(s, path, *a, **k))
+    unemployment = spark.createDataFrame([("A County", "AA", *["5.0"] * 15), ("B County", "BB", *["5.0"] * 15)], SCHEMAS["county_unemployment"])
+    store = StudyPaths(tempfile.mkdtemp(prefix="areapanel-listed-"))
+    for n, (name, state) in enumerate([("A", "AA"), ("B", "BB")]):
+        rows = [("s", "00001", f"{name} County, {state}", f"{n:011d}", year, "Suicide", "12", "1000", "1", None, datetime(2012, 1, 1), "f")
+                for year in (2007, 2008)]
+        feed.update_county_panels(spark, county.extract_rows(spark.createDataFrame(rows, SCHEMAS["county_deaths"])), unemployment, store)
+        assert listed.count("county_levels") == n
+    assert [panel.count() for panel in stored_panels(spark, store.root)] == [4, 2]
+
+
 def test_merge_reads_only_touched_partitions(spark):
     rows = [("s", "00001", f"C{i} County, AA", f"{i:011d}", 2000 + i % 9, "Suicide", "10", "1000", "1", None, None, "f") for i in range(90)]
     typed = county.extract_rows(spark.createDataFrame(rows, SCHEMAS["county_deaths"]))
