@@ -1,12 +1,15 @@
 """Stored outputs: reruns replace without duplicates, one-period reruns stay local."""
 
+import glob
 import os
+import random
+import struct
 from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from areapanel.plans import state, study
-from areapanel.sources import Tables, read_table_back
+from areapanel.sources import Tables, read_table_back, write_table
 
 
 def tables(spark, data_root, folder="sf0.001"):
@@ -89,3 +92,14 @@ def test_rerun_clears_a_year_without_sources(spark, data_root, tmp_dir):
     assert before.pop(2009) > 0 and after == before
     pairs = {r.period_from for r in spark.read.parquet(paths.state_changes).select("period_from").distinct().collect()}
     assert pairs == {2007, 2010}
+
+
+def test_shapes_are_stored_compressed_and_unchanged(spark, tmp_dir):
+    rng = random.Random(3)
+    shapes = [struct.pack("<200d", *(round(rng.uniform(20, 21), 6) for _ in range(200))) for _ in range(500)]
+    path = os.path.join(tmp_dir, "shapes")
+    rows = spark.createDataFrame([("a", s) for s in shapes], "layer string, geometry binary").coalesce(1)
+    write_table(rows, path, ["layer"])
+    assert sorted(bytes(r[0]) for r in read_table_back(spark, path, ["geometry"]).collect()) == sorted(shapes)
+    stored = sum(os.path.getsize(f) for f in glob.glob(f"{path}/layer=a/*.parquet"))
+    assert stored < 0.85 * sum(map(len, shapes))
