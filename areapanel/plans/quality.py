@@ -133,7 +133,7 @@ def revision_history(extract_rows: DataFrame) -> DataFrame:
 def suppression_share(county_deaths: DataFrame, window: StudyWindow = DEFAULT_WINDOW,
                       intent: str = county.EVENT_INTENT) -> DataFrame:
     """Share of current county cells of one intent hidden by suppression, per state and year."""
-    rows = county.extract_rows(county_deaths, keep_raw=("deaths",))
+    rows = county.extract_rows(county_deaths, keep_raw=("deaths",), repeats=True)
     current = county.current_counts(county.study_rows(rows, window, intent))
     suppressed = F.col("raw_deaths") == F.lit("Suppressed")
     return current.groupBy("state_abbr", F.col("period")).agg(

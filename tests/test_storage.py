@@ -8,8 +8,9 @@ from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
-from areapanel.plans import state, study
+from areapanel.plans import county, layers, state, study
 from areapanel.sources import Tables, read_table_back, write_table
+from areapanel.sources.tables import SCHEMAS
 
 
 def tables(spark, data_root, folder="sf0.001"):
@@ -34,6 +35,37 @@ def test_full_study_rerun_is_idempotent(spark, data_root, tmp_dir):
     assert catalog.filter(F.col("f_table_name").rlike("_geo_")).count() == 9
 
 
+def test_full_study_reads_county_polygons_once(spark, data_root, tmp_dir):
+    t = tables(spark, data_root)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(shape):
+        read.add(1)
+        return shape
+
+    names = ("cause_deaths", "state_population", "state_unemployment", "county_deaths", "county_unemployment",
+             "state_boundaries", "geometry_columns")
+    watched = t.county_boundaries.withColumn("geometry", counted("geometry"))
+    study.run_full_study(spark, SimpleNamespace(county_boundaries=watched, **{n: getattr(t, n) for n in names}), tmp_dir)
+    assert 0 < read.value <= t.county_boundaries.count()
+
+
+def test_layers_of_counties_drawn_once_have_the_same_rows(spark):
+    level = lambda code, year, events: ("Al County", code, "WM", year, 1000, events, events / 10, 5.0, "1.1")
+    # A county twice in a year, one of a single year, one without a polygon and one without a code.
+    rows = [level("1", 2007, 1), level("1", 2007, 2), level("1", 2008, 3), level("2", 2008, 4), level("3", 2007, 5), level(None, 2007, 6)]
+    levels = spark.createDataFrame(rows, county.LEVEL_SCHEMA)
+    changes = county.changes(levels)
+    shape = lambda fid, code: (fid, bytes([fid]), "", "", "", code, *[""] * 9, 1, 2, "", "")
+    boundaries = spark.createDataFrame([shape(1, "1"), shape(2, "2"), shape(3, "2"), shape(4, "9")], SCHEMAS["county_boundaries"])
+    found = layers.layers_of_counties(layers.drawn_counties(levels, changes, boundaries))
+    want = layers.county_level_layers(levels, boundaries), layers.county_change_layers(changes, boundaries)
+    assert [f.columns for f in found] == [w.columns for w in want]
+    assert [rows_of(f) for f in found] == [rows_of(w) for w in want]
+    assert [f.count() for f in found] == [5, 2]
+
+
 def test_period_rerun_replaces_only_its_partitions(spark, data_root, tmp_dir):
     t = tables(spark, data_root)
     study.store_state_panels(spark, t, tmp_dir)

@@ -141,3 +141,17 @@ def test_merge_reads_only_touched_partitions(spark):
 def test_undated_rows_stay_until_a_dated_one_comes(spark):
     df = spark.createDataFrame([("a", 1, None), ("a", 2, None), ("b", 1, None), ("b", 2, 5), ("b", 3, 4)], "k string, v int, received_at int")
     assert rows_of(latest_versions(df, ["k"])) == [("a", 1, None), ("a", 2, None), ("b", 2, 5)]
+
+
+def test_latest_versions_shuffle_whole_rows_once(spark):
+    rows = [(None, "a", 1, 5), (None, "a", 2, 6), (None, "a", 2, 6), (None, "a", 2, 7), ("x", None, None, 1), ("x", "a", None, 2), ("x", "a", 1, 3)]
+    df = spark.createDataFrame(rows, "k string, l string, received_at int, v int")
+    kept = latest_versions(df, ["k", "l"])
+    assert rows_of(kept) == sorted([(None, "a", 2, 6), (None, "a", 2, 7), ("x", None, None, 1), ("x", "a", 1, 3)], key=str)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = latest_versions(df, ["k", "l"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 2  # the rows, and the latest time of each key
